@@ -38,6 +38,11 @@ def build_session(master: str | None = None, app_name: str = "storelens",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (deduplication keys, open windows, per-member
+        # state) lives in RocksDB on local disk and is checkpointed, so it is
+        # not bounded by executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

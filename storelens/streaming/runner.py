@@ -97,3 +97,16 @@ def latest_per_key(spark: SparkSession, sink: str, keys: list[str],
 def run_updates(df: DataFrame, keys: list[str], sink: str, checkpoint: str) -> None:
     """Run a keyed streaming aggregation in ``update`` mode into ``sink``."""
     append_to(df, sink, checkpoint, output_mode="update")
+
+
+def run_complete(df: DataFrame, sink: str, checkpoint: str) -> None:
+    """Run an aggregation in ``complete`` mode; every batch rewrites the whole result."""
+    append_to(df, sink, checkpoint, output_mode="complete")
+
+
+def read_last_batch(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """Rows of the highest micro-batch in a sink fed by a ``complete``-mode query."""
+    df = spark.read.schema(T.StructType(
+        schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])).parquet(sink)
+    last = df.agg(F.max(BATCH_COLUMN)).first()[0]
+    return df.filter(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
