@@ -24,7 +24,11 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        if v == 0:
+            return 0.0
+        # Round to significant digits so large sums and tiny ratios compare
+        # alike whatever order each engine added them in.
+        return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
@@ -34,12 +38,12 @@ def _norm(v, digits):
     return v
 
 
-def normalise(rows, digits=6):
+def normalise(rows, digits=9):
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same_bag(actual, expected, digits=6):
-    """Bags of rows equal after rounding floats to ``digits`` places."""
+def assert_same_bag(actual, expected, digits=9):
+    """Bags of rows equal after rounding floats to ``digits`` significant digits."""
     a = normalise(actual, digits)
     e = normalise(expected, digits)
     if a != e:
