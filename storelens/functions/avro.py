@@ -54,6 +54,17 @@ def encode_record(schema_id: int, *fields: Column) -> Column:
     return F.concat(frame_header(schema_id), *[encode_string(f) for f in fields])
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def body_bytes(body: Column) -> Column:
+    """The bytes of a binary value as an array of ints 0..255 (one hex pass)."""
+    return F.transform(F.regexp_extract_all(F.hex(body), F.lit("(..)"), 1),
+                       lambda h: F.conv(h, 16, 10).cast("int"))
+
+
 def decode_strings(df: DataFrame, body: str, fields: list[str], prefix: str) -> DataFrame:
     """Split a framed body into string fields and judge it.
 
@@ -63,24 +74,20 @@ def decode_strings(df: DataFrame, body: str, fields: list[str], prefix: str) ->
     by that many bytes of valid UTF-8, with nothing left over). Fields of an
     invalid body are null.
 
-    The walk over the fields is one ``aggregate`` over field numbers whose
-    state is (position, still valid, fields so far), so the expression stays
-    the same size however many fields the record has.
+    The body is turned into an int array once; the walk over the fields is
+    one ``aggregate`` whose state is (position, still valid, fields so far),
+    and intermediate values are bound to lambda variables, so the expression
+    stays small however many fields the record has.
     """
-    data = F.col(body)
-    length = F.octet_length(data)
-    hexed = F.hex(data)
-
-    def byte_at(pos):
-        return F.when(pos <= length,
-                      F.conv(F.substring(hexed, pos * 2 - 1, 2), 16, 10).cast("int"))
-
-    frame_ok = F.coalesce((length >= FRAME_BYTES) & (F.substring(hexed, 1, 2) == "00"),
+    arr, n, state = f"_{prefix}bytes", f"_{prefix}n", f"_{prefix}state"
+    df = df.withColumns({arr: body_bytes(F.col(body)), n: F.octet_length(F.col(body))})
+    data, length, bytes_ = F.col(body), F.col(n), F.col(arr)
+    frame_ok = F.coalesce((length >= FRAME_BYTES) & (F.element_at(bytes_, 1) == 0),
                           F.lit(False))
 
     def step(acc, _):
         pos = acc["pos"]
-        b = [byte_at(pos + j) for j in range(MAX_VARINT_BYTES)]
+        b = [F.try_element_at(bytes_, pos + j) for j in range(MAX_VARINT_BYTES)]
         z = width = None
         total = F.lit(0).cast("bigint")
         for j in range(MAX_VARINT_BYTES):
@@ -88,28 +95,35 @@ def decode_strings(df: DataFrame, body: str, fields: list[str], prefix: str) ->
             z = F.when(b[j] < 128, total) if z is None else z.when(b[j] < 128, total)
             width = (F.when(b[j] < 128, F.lit(j + 1)) if width is None
                      else width.when(b[j] < 128, F.lit(j + 1)))
-        # Odd zigzag values are negative lengths; lengths past the body are
-        # invalid too and never reach the int casts.
-        size = F.when((z % 2 == 0) & (F.shiftright(z, 1) <= length),
-                      F.shiftright(z, 1).cast("int"))
-        start = pos + width
-        raw = F.substring(data, start, size)
-        ok = (acc["ok"] & width.isNotNull() & size.isNotNull()
-              & (start + size - 1 <= length) & F.is_valid_utf8(raw.cast("string")))
-        ok = F.coalesce(ok, F.lit(False))
-        return F.struct(F.when(ok, start + size).otherwise(pos).alias("pos"),
-                        ok.alias("ok"),
-                        F.concat(acc["vals"], F.array(raw)).alias("vals"))
+
+        def with_varint(v):
+            # Odd zigzag values are negative lengths; lengths past the body
+            # are invalid too and never reach the int cast.
+            size = F.when((v["z"] % 2 == 0) & (F.shiftright(v["z"], 1) <= length),
+                          F.shiftright(v["z"], 1).cast("int"))
+            start = pos + v["w"]
+            return F.struct(start.alias("start"), size.alias("size"))
+
+        def with_field(u):
+            raw = F.substring(data, u["start"], u["size"])
+            ok = (acc["ok"] & u["start"].isNotNull() & u["size"].isNotNull()
+                  & (u["start"] + u["size"] - 1 <= length))
+            return _let(raw, lambda r: _let(
+                F.coalesce(ok & F.is_valid_utf8(r.cast("string")), F.lit(False)),
+                lambda good: F.struct(
+                    F.when(good, u["start"] + u["size"]).otherwise(pos).alias("pos"),
+                    good.alias("ok"), F.concat(acc["vals"], F.array(r)).alias("vals"))))
+
+        located = _let(F.struct(z.alias("z"), width.alias("w")), with_varint)
+        return _let(located, with_field)
 
     init = F.struct(F.lit(FRAME_BYTES + 1).alias("pos"), frame_ok.alias("ok"),
                     F.array().cast("array<binary>").alias("vals"))
-    walked = F.aggregate(F.sequence(F.lit(1), F.lit(len(fields))), init, step)
-    state = f"_{prefix}state"
-    df = df.withColumn(state, walked)
+    df = df.withColumn(state, F.aggregate(F.sequence(F.lit(1), F.lit(len(fields))), init, step))
     ok = F.col(state)["ok"] & (F.col(state)["pos"] - 1 == length)
-    df = df.withColumns({f"{prefix}frame_ok": frame_ok, f"{prefix}ok": F.coalesce(ok, F.lit(False))})
+    df = df.withColumns({f"{prefix}frame_ok": frame_ok,
+                         f"{prefix}ok": F.coalesce(ok, F.lit(False))})
     df = df.withColumns({
-        f"{prefix}{name}": F.when(F.col(f"{prefix}ok"),
-                                  F.col(state)["vals"][i].cast("string"))
+        f"{prefix}{name}": F.when(F.col(f"{prefix}ok"), F.col(state)["vals"][i].cast("string"))
         for i, name in enumerate(fields)})
-    return df.drop(state)
+    return df.drop(state, arr, n)

@@ -53,8 +53,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Timestamps in the tables are UTC wall-clock values; reading them, and
+    deriving hours, weekdays and event-time windows from them, must not
+    depend on where the cluster runs.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table. Zone-less timestamps become session-zone timestamps."""
+    """Scan one table. Zone-less timestamps become UTC ``timestamp`` values."""
+    use_utc(spark)
     df = spark.read.parquet(table_path(root, name))
     return with_zoned_timestamps(df)
 

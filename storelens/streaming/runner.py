@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.sources.tables import table_path
+from storelens.sources.tables import table_path, use_utc
 
 BATCH_COLUMN = "batch_id"
 
@@ -28,6 +28,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     The path is a glob so that a table stored as one file or as a folder of
     part files are both picked up.
     """
+    use_utc(spark)
     schema = spark.read.parquet(table_path(root, name)).schema
     return stream_files(spark, table_path(root, name) + "*", schema, max_files_per_trigger)
 
