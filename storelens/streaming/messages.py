@@ -54,7 +54,7 @@ def report_file_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     """Exported report CSV files as a stream; malformed lines keep their raw text."""
     schema = T.StructType(REPORT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
     return stream_files(spark, path, schema, max_files_per_trigger, fmt="csv",
-                        options={**CSV_OPTIONS, "multiLine": "true",
+                        options={**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000",
                                  "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
