@@ -65,65 +65,62 @@ def body_bytes(body: Column) -> Column:
                        lambda h: F.conv(h, 16, 10).cast("int"))
 
 
-def decode_strings(df: DataFrame, body: str, fields: list[str], prefix: str) -> DataFrame:
-    """Split a framed body into string fields and judge it.
-
-    Adds ``{prefix}{field}`` string columns, ``{prefix}frame_ok`` (at least
-    five bytes and a zero first byte) and ``{prefix}ok`` (frame fine and the
-    rest splits exactly into the fields, each a non-negative length followed
-    by that many bytes of valid UTF-8, with nothing left over). Fields of an
-    invalid body are null.
-
-    The body is turned into an int array once; the walk over the fields is
-    one ``aggregate`` whose state is (position, still valid, fields so far),
-    and intermediate values are bound to lambda variables, so the expression
-    stays small however many fields the record has.
+def decode_body(body: Column, n_fields: int) -> Column:
+    """Judge a framed body of ``n_fields`` strings and split it.
+
+    Returns struct(frame_ok, ok, vals): ``frame_ok`` when the body has at
+    least five bytes and a zero first byte; ``ok`` when, after the frame,
+    it splits exactly into the fields, each a non-negative length followed
+    by that many bytes of valid UTF-8, with nothing left over; ``vals`` the
+    raw field bytes read so far.
+
+    The body becomes an int array once and is bound, with its length, to a
+    lambda variable; the walk over the fields is one ``aggregate`` whose
+    state is (position, still valid, fields so far), so the expression stays
+    small however many fields the record has.
     """
-    arr, n, state = f"_{prefix}bytes", f"_{prefix}n", f"_{prefix}state"
-    df = df.withColumns({arr: body_bytes(F.col(body)), n: F.octet_length(F.col(body))})
-    data, length, bytes_ = F.col(body), F.col(n), F.col(arr)
-    frame_ok = F.coalesce((length >= FRAME_BYTES) & (F.element_at(bytes_, 1) == 0),
-                          F.lit(False))
-
-    def step(acc, _):
-        pos = acc["pos"]
-        b = [F.try_element_at(bytes_, pos + j) for j in range(MAX_VARINT_BYTES)]
-        z = width = None
-        total = F.lit(0).cast("bigint")
-        for j in range(MAX_VARINT_BYTES):
-            total = total + F.shiftleft((b[j] % 128).cast("bigint"), 7 * j)
-            z = F.when(b[j] < 128, total) if z is None else z.when(b[j] < 128, total)
-            width = (F.when(b[j] < 128, F.lit(j + 1)) if width is None
-                     else width.when(b[j] < 128, F.lit(j + 1)))
-
-        def with_varint(v):
-            # Odd zigzag values are negative lengths; lengths past the body
-            # are invalid too and never reach the int cast.
-            size = F.when((v["z"] % 2 == 0) & (F.shiftright(v["z"], 1) <= length),
-                          F.shiftright(v["z"], 1).cast("int"))
-            start = pos + v["w"]
-            return F.struct(start.alias("start"), size.alias("size"))
-
-        def with_field(u):
-            raw = F.substring(data, u["start"], u["size"])
-            ok = (acc["ok"] & u["start"].isNotNull() & u["size"].isNotNull()
-                  & (u["start"] + u["size"] - 1 <= length))
-            return _let(raw, lambda r: _let(
-                F.coalesce(ok & F.is_valid_utf8(r.cast("string")), F.lit(False)),
-                lambda good: F.struct(
-                    F.when(good, u["start"] + u["size"]).otherwise(pos).alias("pos"),
-                    good.alias("ok"), F.concat(acc["vals"], F.array(r)).alias("vals"))))
-
-        located = _let(F.struct(z.alias("z"), width.alias("w")), with_varint)
-        return _let(located, with_field)
-
-    init = F.struct(F.lit(FRAME_BYTES + 1).alias("pos"), frame_ok.alias("ok"),
-                    F.array().cast("array<binary>").alias("vals"))
-    df = df.withColumn(state, F.aggregate(F.sequence(F.lit(1), F.lit(len(fields))), init, step))
-    ok = F.col(state)["ok"] & (F.col(state)["pos"] - 1 == length)
-    df = df.withColumns({f"{prefix}frame_ok": frame_ok,
-                         f"{prefix}ok": F.coalesce(ok, F.lit(False))})
-    df = df.withColumns({
-        f"{prefix}{name}": F.when(F.col(f"{prefix}ok"), F.col(state)["vals"][i].cast("string"))
-        for i, name in enumerate(fields)})
-    return df.drop(state, arr, n)
+    def walk(env):
+        bytes_, length = env["b"], env["n"]
+        frame_ok = F.coalesce((length >= FRAME_BYTES) & (F.element_at(bytes_, 1) == 0),
+                              F.lit(False))
+
+        def step(acc, _):
+            pos = acc["pos"]
+            b = [F.try_element_at(bytes_, pos + j) for j in range(MAX_VARINT_BYTES)]
+            z = width = None
+            total = F.lit(0).cast("bigint")
+            for j in range(MAX_VARINT_BYTES):
+                total = total + F.shiftleft((b[j] % 128).cast("bigint"), 7 * j)
+                z = F.when(b[j] < 128, total) if z is None else z.when(b[j] < 128, total)
+                width = (F.when(b[j] < 128, F.lit(j + 1)) if width is None
+                         else width.when(b[j] < 128, F.lit(j + 1)))
+
+            def with_varint(v):
+                # Odd zigzag values are negative lengths; lengths past the
+                # body are invalid too and never reach the int cast.
+                size = F.when((v["z"] % 2 == 0) & (F.shiftright(v["z"], 1) <= length),
+                              F.shiftright(v["z"], 1).cast("int"))
+                return F.struct((pos + v["w"]).alias("start"), size.alias("size"))
+
+            def with_field(u):
+                raw = F.substring(body, u["start"], u["size"])
+                ok = (acc["ok"] & u["start"].isNotNull() & u["size"].isNotNull()
+                      & (u["start"] + u["size"] - 1 <= length))
+                return _let(raw, lambda r: _let(
+                    F.coalesce(ok & F.is_valid_utf8(r.cast("string")), F.lit(False)),
+                    lambda good: F.struct(
+                        F.when(good, u["start"] + u["size"]).otherwise(pos).alias("pos"),
+                        good.alias("ok"), F.concat(acc["vals"], F.array(r)).alias("vals"))))
+
+            located = _let(F.struct(z.alias("z"), width.alias("w")), with_varint)
+            return _let(located, with_field)
+
+        init = F.struct(F.lit(FRAME_BYTES + 1).alias("pos"), frame_ok.alias("ok"),
+                        F.array().cast("array<binary>").alias("vals"))
+        final = F.aggregate(F.sequence(F.lit(1), F.lit(n_fields)), init, step)
+        return _let(final, lambda st: F.struct(
+            frame_ok.alias("frame_ok"),
+            F.coalesce(st["ok"] & (st["pos"] - 1 == length), F.lit(False)).alias("ok"),
+            st["vals"].alias("vals")))
+
+    return _let(F.struct(body_bytes(body).alias("b"), F.octet_length(body).alias("n")), walk)

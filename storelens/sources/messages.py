@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.avro import decode_strings, encode_record
+from storelens.functions.avro import decode_body, encode_record
 from storelens.sources.tables import read_table
 
 TOPIC = "result"
@@ -40,15 +40,21 @@ def judge_records(records: DataFrame) -> DataFrame:
     """Decode key and value of each landed record and give the reject reason.
 
     ``reason`` is null for a good record, else the first of ``null_value``,
-    ``bad_frame``, ``bad_value``, ``bad_key`` that applies.
+    ``bad_frame``, ``bad_value``, ``bad_key`` that applies. The decoded
+    bodies come out of a one-row ``inline`` generator, which later filters
+    cannot be pushed through, so each body is decoded exactly once.
     """
-    df = decode_strings(records, "key", KEY_FIELDS, "k_")
-    df = decode_strings(df, "value", VALUE_FIELDS, "v_")
+    decoded = records.select("*", F.inline(F.array(F.struct(
+        decode_body(F.col("key"), len(KEY_FIELDS)).alias("_k"),
+        decode_body(F.col("value"), len(VALUE_FIELDS)).alias("_v")))))
+    k, v = F.col("_k"), F.col("_v")
     reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(~F.col("v_frame_ok"), "bad_frame")
-              .when(~F.col("v_ok"), "bad_value")
-              .when(F.col("key").isNull() | ~F.col("k_ok"), "bad_key"))
-    return df.withColumn("reason", reason)
+              .when(~v["frame_ok"], "bad_frame")
+              .when(~v["ok"], "bad_value")
+              .when(F.col("key").isNull() | ~k["ok"], "bad_key"))
+    fields = {f"v_{name}": F.when(v["ok"], v["vals"][i].cast("string"))
+              for i, name in enumerate(VALUE_FIELDS)}
+    return decoded.withColumns({**fields, "reason": reason}).drop("_k", "_v")
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
