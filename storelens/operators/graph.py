@@ -2,9 +2,10 @@
 
 Vertices are member keys; edges come from the referral rows. Iterative jobs
 (PageRank, components, paths, reach) run a join-and-aggregate step per round
-on small per-vertex tables, cut lineage with ``checkpoint()`` into the shared
-checkpoint folder every few rounds, and stop on a convergence test computed
-as a single scalar. Every loop has a round cap that raises instead of
+on small per-vertex tables, checkpoint each round's table into the shared
+checkpoint folder (so plans stay the same size however many rounds run, and a
+lost executor costs one round), and stop on a convergence test computed as a
+single scalar. Every loop has a round cap that raises instead of
 returning a half-finished answer.
 """
 
@@ -16,9 +17,6 @@ from pyspark.sql import functions as F
 from storelens.session import enable_checkpoints
 from storelens.sources.tables import read_table
 
-CHECKPOINT_EVERY = 4
-
-
 class NotConverged(RuntimeError):
     """An iterative graph job hit its round cap before converging."""
 
@@ -35,21 +33,17 @@ def _edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 class _Rounds:
-    """Lineage control for a loop: persist each round, checkpoint every few."""
+    """Lineage control for a loop: each round's table is checkpointed eagerly.
+
+    A persisted round would still carry the whole chain of earlier rounds in
+    its plan; a checkpoint replaces it with a scan of the written table.
+    """
 
     def __init__(self, spark: SparkSession):
         enable_checkpoints(spark)
-        self.previous: list[DataFrame] = []
 
     def keep(self, df: DataFrame, round_no: int) -> DataFrame:
-        if round_no % CHECKPOINT_EVERY == 0:
-            kept = df.checkpoint(eager=True)
-        else:
-            kept = df.persist()
-        self.previous.append(kept)
-        if len(self.previous) > 2:
-            self.previous.pop(0).unpersist()
-        return kept
+        return df.checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- prepare, neighbours
@@ -151,23 +145,25 @@ def pagerank_until_converged(spark: SparkSession, edges: DataFrame, tol: float =
     """PageRank over every endpoint, iterated until no rank moves more than ``tol``.
 
     Self-loops are removed; a vertex with no incoming edge settles at 0.15;
-    rank of vertices without outgoing edges is not redistributed.
+    rank of vertices without outgoing edges is not redistributed. Each round
+    is one pass that carries the old rank next to the new one, so the largest
+    change is a single aggregate over the kept round.
     """
     keeper = _Rounds(spark)
     simple = edges.filter(F.col("src") != F.col("dst"))
     weighted = _with_out_degree(simple)
     vertices = (simple.select(F.col("src").alias("v"))
-                .union(simple.select(F.col("dst").alias("v"))).distinct().persist())
-    ranks = vertices.withColumn("rank", F.lit(1.0))
+                .union(simple.select(F.col("dst").alias("v"))).distinct())
+    ranks = keeper.keep(vertices.withColumn("rank", F.lit(1.0)), 1)
     for i in range(1, max_rounds + 1):
         got = (weighted.join(ranks, weighted["src"] == ranks["v"])
                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("got")))
-        new = (vertices.join(got, vertices["v"] == got["dst"], "left")
-               .select("v", (0.15 + 0.85 * F.coalesce(F.col("got"), F.lit(0.0))).alias("rank")))
-        new = keeper.keep(new, i)
-        change = (new.join(ranks.withColumnRenamed("rank", "old"), "v")
-                  .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks = new
+        new = (ranks.join(got, ranks["v"] == got["dst"], "left")
+               .select("v", (0.15 + 0.85 * F.coalesce(F.col("got"), F.lit(0.0))).alias("rank"),
+                       F.col("rank").alias("old")))
+        new = keeper.keep(new, i + 1)
+        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        ranks = new.select("v", "rank")
         if change is None or change <= tol:
             return ranks.select(F.col("v").alias("member_sk"), "rank")
     raise NotConverged(f"PageRank did not converge within {max_rounds} rounds")
@@ -188,23 +184,25 @@ def weak_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
                     max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the smallest vertex id of its weakly connected component.
 
-    Each round a vertex takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes, after at most the
-    component diameter plus one rounds.
+    Each round only vertices whose label dropped in the previous round offer
+    it to their neighbours, and a vertex takes the smallest offer below its
+    label; rounds stop when no label changes, after at most the component
+    diameter plus one rounds. One action per round tests for change.
     """
     keeper = _Rounds(spark)
     both = _undirected(edges).repartition("src").persist()
-    labels = vertices.select(F.col("v"), F.col("v").alias("label")).distinct()
+    labels = keeper.keep(vertices.select(F.col("v"), F.col("v").alias("label"),
+                                         F.lit(True).alias("changed")).distinct(), 1)
     for i in range(1, max_rounds + 1):
-        offered = (both.join(labels, both["src"] == labels["v"])
+        active = labels.filter("changed")
+        offered = (both.join(active, both["src"] == active["v"])
                    .groupBy("dst").agg(F.min("label").alias("offer")))
         new = (labels.join(offered, labels["v"] == offered["dst"], "left")
-               .select("v", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        new = keeper.keep(new, i)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
+               .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                       F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")))
+        new = keeper.keep(new, i + 1)
         labels = new
-        if changed == 0:
+        if new.filter("changed").limit(1).count() == 0:
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
             return labels.join(sizes, "label").select(
                 F.col("v").alias("member_sk"), F.col("label").alias("component"), "size")
@@ -278,30 +276,32 @@ def shortest_distances(spark: SparkSession, weighted: DataFrame, source: int,
                        max_rounds: int = 1000) -> DataFrame:
     """Smallest total edge weight from ``source`` to every vertex (null if unreachable).
 
-    Frontier relaxation: each round only vertices whose distance improved
-    in the previous round relax their out-edges; it ends when nothing
-    improves (at most one round per edge of the longest shortest path).
+    Frontier relaxation over one state table (vertex, distance, improved):
+    each round only vertices improved in the previous round relax their
+    out-edges, and the round ends with one action testing for improvement.
+    It stops when nothing improves, at most one round per edge of the
+    longest shortest path.
     """
     keeper = _Rounds(spark)
     w = weighted.repartition("src").persist()
-    dist = spark.createDataFrame([(source, 0.0)], "v bigint, d double")
-    frontier = dist
+    state = spark.createDataFrame([(source, 0.0, True)], "v bigint, d double, changed boolean")
     for i in range(1, max_rounds + 1):
+        frontier = state.filter("changed")
         offers = (w.join(frontier, w["src"] == frontier["v"])
                   .groupBy("dst").agg(F.min(F.col("d") + F.col("weight")).alias("offer")))
-        better = (offers.join(dist, offers["dst"] == dist["v"], "left")
-                  .filter(F.col("d").isNull() | (F.col("offer") < F.col("d")))
-                  .select(F.col("dst").alias("v"), F.col("offer").alias("d")))
-        better = keeper.keep(better, i)
-        if better.limit(1).count() == 0:
+        new = (state.join(offers, state["v"] == offers["dst"], "full")
+               .select(F.coalesce("v", "dst").alias("v"),
+                       F.least("d", "offer").alias("d"),
+                       (F.col("offer").isNotNull()
+                        & (F.col("d").isNull() | (F.col("offer") < F.col("d")))).alias("changed")))
+        state = keeper.keep(new, i)
+        if state.filter("changed").limit(1).count() == 0:
             break
-        dist = keeper.keep(dist.join(better.select("v"), "v", "left_anti").union(better), i)
-        frontier = better
     else:
         raise NotConverged(f"shortest paths did not settle within {max_rounds} rounds")
     vertices = (weighted.select(F.col("src").alias("v")).union(weighted.select(F.col("dst").alias("v")))
                 .union(spark.createDataFrame([(source,)], "v bigint")).distinct())
-    return (vertices.join(dist, "v", "left")
+    return (vertices.join(state.select("v", "d"), "v", "left")
             .select(F.col("v").alias("member_sk"), F.col("d").alias("distance")))
 
 
@@ -317,21 +317,25 @@ def reachable(spark: SparkSession, edges: DataFrame, source: int,
               max_rounds: int = 1000) -> DataFrame:
     """Vertices reachable from ``source`` with their fewest hops (breadth first).
 
-    The source itself is listed only when a cycle leads back to it, with the
+    One state table (vertex, hops, reached this round) grows by the new
+    frontier each round; one action per round tests whether it grew. The
+    source itself is listed only when a cycle leads back to it, with the
     length of the shortest such cycle.
     """
     keeper = _Rounds(spark)
     e = edges.repartition("src").persist()
-    seen = spark.createDataFrame([], "v bigint, hops int")
-    frontier = spark.createDataFrame([(source,)], "v bigint")
+    start = spark.createDataFrame([(source,)], "v bigint")
+    seen = spark.createDataFrame([], "v bigint, hops int, fresh boolean")
+    frontier = start
     for i in range(1, max_rounds + 1):
         nxt = (e.join(frontier, e["src"] == frontier["v"]).select(F.col("dst").alias("v"))
-               .distinct().join(seen, "v", "left_anti"))
-        nxt = keeper.keep(nxt.withColumn("hops", F.lit(i)), i)
-        if nxt.limit(1).count() == 0:
+               .distinct().join(seen.select("v"), "v", "left_anti"))
+        grown = seen.select("v", "hops", F.lit(False).alias("fresh")).union(
+            nxt.select("v", F.lit(i).alias("hops"), F.lit(True).alias("fresh")))
+        seen = keeper.keep(grown, i)
+        if seen.filter("fresh").limit(1).count() == 0:
             return seen.select(F.col("v").alias("member_sk"), "hops")
-        seen = keeper.keep(seen.union(nxt), i)
-        frontier = nxt.select("v").filter(F.col("v") != F.lit(source))
+        frontier = seen.filter(F.col("fresh") & (F.col("v") != F.lit(source))).select("v")
     raise NotConverged(f"reach did not finish within {max_rounds} rounds")
 
 
