@@ -356,11 +356,12 @@ def sales_profile(spark: SparkSession, root: str) -> DataFrame:
 def heavy_hitters(df: DataFrame, column: str, support: float) -> DataFrame:
     """Values of ``column`` occurring in at least ``support`` of the rows.
 
-    Counts are exact: one grouped count (partial per task), then a filter
-    against the total row count, which is a single scalar. Null is a value.
+    Counts are exact: one grouped count (partial per task) is kept, the
+    total is the sum of those counts, so the rows are read once. Null is a
+    value.
     """
-    total = df.count()
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).persist()
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.filter(F.col("n") >= F.lit(support * total)).select(column)
 
 

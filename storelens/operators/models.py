@@ -91,8 +91,8 @@ def nearest_centroid_clusters(points: DataFrame, features: list[str], k: int = 4
 
 def store_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     cols = ["revenue_scaled", "lines_scaled", "avg_quantity_scaled"]
-    scaled = min_max_scaled(store_features(read_table(spark, root, "store_sales")),
-                            ["revenue", "lines", "avg_quantity"]).na.drop(subset=cols)
+    feats = store_features(read_table(spark, root, "store_sales")).persist()
+    scaled = min_max_scaled(feats, ["revenue", "lines", "avg_quantity"]).na.drop(subset=cols)
     return nearest_centroid_clusters(scaled, cols, k).select("ssstoresk", *cols, "cluster")
 
 
@@ -279,15 +279,18 @@ def rating_model_tuning(spark: SparkSession, root: str) -> DataFrame:
     return tune_review_classifier(read_table(spark, root, "reviews"))
 
 
-def term_association(labelled: DataFrame, top: int = 20) -> DataFrame:
+def term_association(labelled: DataFrame, top: int = 20,
+                     totals: tuple[int, int] | None = None) -> DataFrame:
     """The terms most associated with the positive label by a 2 x 2 chi-squared score.
 
     Per term, the reviews containing it are counted by label in one grouped
     aggregate; the table's other cells follow from the label totals (two
     scalars). Terms in every review or with an empty margin are skipped.
     """
-    totals = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
-    n, p = totals["n"], totals["p"] or 0
+    if totals is None:
+        row = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
+        totals = (row["n"], row["p"] or 0)
+    n, p = totals
     present = labelled.select("label", F.explode(F.array_distinct("tokens")).alias("term"))
     per_term = present.groupBy("term").agg(F.count(F.lit(1)).alias("t"),
                                            F.sum("label").alias("a"))
@@ -304,7 +307,10 @@ def term_association(labelled: DataFrame, top: int = 20) -> DataFrame:
 
 
 def review_term_selection(spark: SparkSession, root: str) -> DataFrame:
-    return term_association(labelled_reviews(read_table(spark, root, "reviews")))
+    reviews = read_table(spark, root, "reviews")
+    row = reviews.filter(F.col("rating").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("rating") >= 4).cast("int")).alias("p")).first()
+    return term_association(labelled_reviews(reviews), totals=(row["n"], row["p"] or 0))
 
 
 # ---------------------------------------------------------------- topics, word vectors

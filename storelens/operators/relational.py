@@ -97,11 +97,10 @@ def unreferenced_stores(store: DataFrame, sales: DataFrame) -> DataFrame:
 
     The sales are first reduced to their distinct store keys (a partial
     aggregate, at most one row per store per task), so the anti join only
-    compares two small tables.
+    compares two small tables; AQE broadcasts the side that turns out small.
     """
     used = sales.select("ssstoresk").filter(F.col("ssstoresk").isNotNull()).distinct()
-    return (store.join(broadcast_if_small(used), F.col("sstoresk") == F.col("ssstoresk"),
-                       "left_anti")
+    return (store.join(used, F.col("sstoresk") == F.col("ssstoresk"), "left_anti")
             .select("sstoresk", "sstoreid", "sstorename", "srecstartdate", "srecenddate"))
 
 
@@ -204,7 +203,7 @@ def store_month_totals_grid(store: DataFrame, sales: DataFrame, date_dim: DataFr
               .join(days, F.col("sssolddatesk") == F.col("ddatesk"), "inner")
               .groupBy("_id", "_m")
               .agg(F.count(F.lit(1)).alias("lines"), F.sum("ssnetpaid").alias("revenue")))
-    joined = grid.join(broadcast_if_small(totals),
+    joined = grid.join(totals,
                        (F.col("sstoreid") == F.col("_id")) & (F.col("dmonthseq") == F.col("_m")),
                        "left")
     return joined.select(
@@ -261,8 +260,9 @@ def one_edit_pairs(people: DataFrame, id_col: str, name_col: str) -> DataFrame:
     those keys, pairs are found by equi-joins on them, and no pair of names
     that share no key is ever formed.
     """
+    # Name keys feed three joins; they are computed once (one row per person).
     keyed = (people.filter(F.col(name_col).isNotNull())
-             .select(F.col(id_col).alias("id"), name_key(F.col(name_col)).alias("k")))
+             .select(F.col(id_col).alias("id"), name_key(F.col(name_col)).alias("k")).persist())
     n = F.length("k")
     deletions = keyed.select(
         "id", "k",

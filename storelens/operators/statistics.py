@@ -69,7 +69,8 @@ def min_max_scaled(df: DataFrame, columns: list[str], suffix: str = "_scaled") -
 
 
 def store_feature_scaling(spark: SparkSession, root: str) -> DataFrame:
-    feats = store_features(read_table(spark, root, "store_sales"))
+    # One row per store: kept so the bounds and the scaled rows share one pass.
+    feats = store_features(read_table(spark, root, "store_sales")).persist()
     return min_max_scaled(feats, ["revenue", "lines", "avg_quantity"])
 
 

@@ -93,9 +93,13 @@ def active_members_sliding(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- stream-static join
 
 def watched_views(views: DataFrame, members: DataFrame, watched: list[int]) -> DataFrame:
-    """Views of the watched members with their user names (stream-static join)."""
-    names = broadcast_if_small(members.filter(F.col("member_sk").isin(watched))
-                               .select(F.col("member_sk").alias("_sk"), "user_name"))
+    """Views of the watched members with their user names (stream-static join).
+
+    Member keys are unique, so the static side has at most one row per
+    watched member and is broadcast without a count.
+    """
+    names = F.broadcast(members.filter(F.col("member_sk").isin(watched))
+                        .select(F.col("member_sk").alias("_sk"), "user_name"))
     return (views.filter(F.col("member_sk").isin(watched))
             .join(names, F.col("member_sk") == F.col("_sk"), "inner")
             .select("view_ts", "member_sk", "user_name", "url"))
