@@ -97,24 +97,38 @@ def report_to_messages(spark: SparkSession, root: str, key_schema_id: int = 1,
 
 # ---------------------------------------------------------------- consumer
 
-def consume_batch(batch: DataFrame, batch_id: int, sink: str, rejects: str) -> None:
+AUDIT_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()), T.StructField("accepted", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def consume_batch(batch: DataFrame, batch_id: int, sink: str, rejects: str,
+                  audit: str | None = None) -> None:
     judged = judge_records(batch).persist()
     write_batch(typed_rows(judged), sink, batch_id)
     write_batch(reject_rows(judged), rejects, batch_id)
+    if audit:
+        write_batch(judged.select(*RECORD_ID, F.col("reason").isNull().alias("accepted"),
+                                  "reason"), audit, batch_id)
     judged.unpersist()
 
 
-def consume_messages(records: DataFrame, sink: str, rejects: str, checkpoint: str) -> None:
+def consume_messages(records: DataFrame, sink: str, rejects: str, checkpoint: str,
+                     audit: str | None = None) -> None:
     """Decode a record stream exactly once per offset into ``sink`` and ``rejects``.
 
     ``records`` is a streaming DataFrame with the Kafka source columns (a
     Kafka source started from the earliest offsets, or a landed copy).
     Deduplication state is keyed by the offset triple and checkpointed, so
     copies redelivered in later micro-batches or after a restart are dropped.
+    With ``audit`` every record's topic, partition, offset and verdict is
+    also written to that table.
     """
     unique = distinct_records(records.select(*RECORD_ID, "key", "value"))
     writer = unique.writeStream.outputMode("append").foreachBatch(
-        lambda b, i: consume_batch(b, i, sink, rejects))
+        lambda b, i: consume_batch(b, i, sink, rejects, audit))
     run_available(writer, checkpoint)
 
 
@@ -122,7 +136,7 @@ def message_resume(spark: SparkSession, root: str) -> DataFrame:
     """Consume the landed topic from the start and return the decoded sink."""
     base = fresh_dir(spark, "message_resume")
     consume_messages(stream_table(spark, root, "report_messages"), f"{base}/decoded",
-                     f"{base}/rejects", f"{base}/checkpoint")
+                     f"{base}/rejects", f"{base}/checkpoint", audit=f"{base}/audit")
     return read_sink(spark, f"{base}/decoded", DECODED_SCHEMA)
 
 

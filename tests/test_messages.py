@@ -68,11 +68,14 @@ def test_resume_after_restarts_is_exactly_once(spark, sf001):
         # land one more slice, then run the consumer again from its checkpoint
         part.write.mode("append").parquet(land)
         stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 2).parquet(land)
-        S.consume_messages(stream, f"{base}/out", f"{base}/rej", f"{base}/cp")
+        S.consume_messages(stream, f"{base}/out", f"{base}/rej", f"{base}/cp", f"{base}/audit")
     got = S.read_sink(spark, f"{base}/out", S.DECODED_SCHEMA)
     assert_same_bag(spark_rows(got), spark_rows(M.message_decode(spark, sf001)))
     rej = S.read_sink(spark, f"{base}/rej", S.REJECT_SCHEMA)
     assert rej.count() == M.message_rejects(spark, sf001).count()
+    audit = S.read_sink(spark, f"{base}/audit", S.AUDIT_SCHEMA)
+    assert audit.count() == records.select(*M.RECORD_ID).distinct().count()
+    assert audit.filter("accepted").count() == got.count()
 
 
 def test_published_messages_decode_to_the_report(spark, sf0001):
