@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.session import enable_checkpoints
+from storelens.session import checkpointed, enable_checkpoints
 from storelens.sources.tables import read_table
 
 class NotConverged(RuntimeError):
@@ -43,7 +43,7 @@ class _Rounds:
         enable_checkpoints(spark)
 
     def keep(self, df: DataFrame, round_no: int) -> DataFrame:
-        return df.checkpoint(eager=True)
+        return checkpointed(df)
 
 
 # ---------------------------------------------------------------- prepare, neighbours

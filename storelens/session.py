@@ -84,6 +84,21 @@ def enable_checkpoints(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df):
+    """``df`` written to the checkpoint folder and read back from there.
+
+    The input is cached while the checkpoint is written (otherwise Spark
+    computes it twice, once to count and once to write) and released
+    afterwards, so nothing stays in memory; the result's plan is a scan of
+    the written files, whatever lineage ``df`` had.
+    """
+    enable_checkpoints(df.sparkSession)
+    cached = df.persist()
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of ``name``."""
     path = f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
