@@ -89,3 +89,47 @@ def test_welch_and_kmeans(spark, odd):
     assert len(centres) == 3 and sum(c.weight for c in centres) == v.select("dwell_ms").count() \
         + read_table(spark, odd, "page_views").filter(
             "dwell_ms IS NOT NULL AND (variant IS NULL OR variant NOT IN ('A','B'))").count()
+
+
+def test_review_view_join_on_made_up_rows(spark):
+    import os
+    import tempfile
+    from datetime import datetime as dt
+
+    base = tempfile.mkdtemp(prefix="storelens-test-")
+    # made-up reviews, page views and items for the test
+    reviews = spark.createDataFrame(
+        [(1, 7, 10, dt(2002, 12, 2, 12, 0)), (2, 8, 20, dt(2002, 12, 2, 12, 0)),
+         (3, 7, 99, dt(2002, 12, 2, 12, 0))],
+        "review_id bigint, member_sk bigint, item_sk bigint, review_ts timestamp")
+    views = spark.createDataFrame(
+        [(7, "/item/aaaaaaaaaaaaaaaa", dt(2002, 12, 2, 11, 30)),      # match, lower case id
+         (7, "/ITEM/AAAAAAAAAAAAAAAA/?x=1", dt(2002, 12, 2, 11, 0)),  # match at the hour edge
+         (7, "/item/AAAAAAAAAAAAAAAA", dt(2002, 12, 2, 10, 59)),      # too early
+         (7, "/item/AAAAAAAAAAAAAAAA", dt(2002, 12, 2, 12, 1)),       # after the review
+         (8, "/item/AAAAAAAAAAAAAAAA", dt(2002, 12, 2, 11, 30)),      # other member's item
+         (8, "/item/BBBBBBBBBBBBBBBB", dt(2002, 12, 2, 11, 59)),      # match
+         (8, "/item/BBBBBBBBBBBBBBBB", dt(2002, 12, 2, 11, 59)),      # repeated view row
+         (None, "/item/BBBBBBBBBBBBBBBB", dt(2002, 12, 2, 11, 59))],
+        "member_sk bigint, url string, view_ts timestamp")
+    item = spark.createDataFrame([(10, "AAAAAAAAAAAAAAAA"), (20, "BBBBBBBBBBBBBBBB"),
+                                  (20, "BBBBBBBBBBBBBBBB")], "iitemsk bigint, iitemid string")
+    reviews.write.parquet(os.path.join(base, "reviews"))
+    views.write.parquet(os.path.join(base, "views"))
+    r_stream = spark.readStream.schema(reviews.schema).parquet(os.path.join(base, "reviews"))
+    v_stream = spark.readStream.schema(views.schema).parquet(os.path.join(base, "views"))
+    joined = C.review_view_matches(r_stream, v_stream, item)
+    from storelens.streaming.runner import append_to, read_sink
+    append_to(joined, os.path.join(base, "out"), os.path.join(base, "cp"))
+    got = spark_rows(read_sink(spark, os.path.join(base, "out"), joined.schema).select(
+        "review_id", "member_sk", "view_ts"))
+    assert_same_bag(got, [(1, 7, dt(2002, 12, 2, 11, 30)), (1, 7, dt(2002, 12, 2, 11, 0)),
+                          (2, 8, dt(2002, 12, 2, 11, 59)), (2, 8, dt(2002, 12, 2, 11, 59))])
+
+
+def test_zip_error_rates_match_sql(spark, odd):
+    sql = SLIDING_SQL.format(n=15, size=30, keys="zip,", where="AND zip IS NOT NULL").replace(
+        "count(*) AS views",
+        "count(*) AS views, avg(CASE WHEN status <> 200 THEN 1.0 ELSE 0.0 END) AS error_rate, "
+        "avg(CASE WHEN status <> 200 THEN 1.0 ELSE 0.0 END) > 0.05 AS flagged")
+    assert_same_bag(spark_rows(C.error_rate_by_zip(spark, odd)), duck_rows(sql, odd))
