@@ -322,9 +322,14 @@ def review_topic_mixtures(reviews: DataFrame, k: int = 5, vocab: int = 20000,
     cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab, minDF=2).fit(docs)
     counted = cv.transform(docs)
     lda = LDA(k=k, maxIter=20, seed=SEED, featuresCol="counts", optimizer="online").fit(counted)
-    words = F.array(*[F.lit(w) for w in cv.vocabulary])
-    topics = lda.describeTopics(top_terms).select(
-        "topic", F.transform("termIndices", lambda i: F.element_at(words, i + 1)).alias("terms"))
+    # k topics of a few terms each: their words are read off the fitted
+    # vocabulary (part of the model on the driver) into a k-row table.
+    vocabulary = cv.vocabulary
+    spark = reviews.sparkSession
+    topics = spark.createDataFrame(
+        [(r["topic"], [vocabulary[i] for i in r["termIndices"]])
+         for r in lda.describeTopics(top_terms).collect()],
+        "topic int, terms array<string>")
     mixed = lda.transform(counted).select(
         "review_id", vector_to_array("topicDistribution").alias("topic_weights"))
     main = F.array_position("topic_weights", F.array_max("topic_weights")) - 1
