@@ -108,3 +108,12 @@ def test_pca_and_correlation_match_numpy(spark, sf001):
         for b in cols:
             assert abs(corr[(a, b)].pearson - pear.loc[a, b]) < 1e-9
             assert abs(corr[(a, b)].spearman - spear.loc[a, b]) < 1e-9
+
+
+def test_sketch_counts_are_exact_for_small_groups(spark):
+    stores = spark.range(1, 151).select(F.col("id").alias("ssstoresk"))
+    lines = stores.select("ssstoresk", F.explode(F.sequence(F.lit(1), "ssstoresk")).alias("c")).select(
+        "ssstoresk", (F.col("c") * 7919 + F.col("ssstoresk") * 1000003).alias("sscustomersk"))
+    lines = lines.union(lines)  # every customer twice
+    got = {r.ssstoresk: (r.lines, r.customers_est) for r in approx_customers(lines).collect()}
+    assert all(got[s] == (2 * s, s) for s in range(1, 151))
