@@ -105,3 +105,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stored(df, name: str):
+    """``df`` written once as Parquet under the shared root and read back.
+
+    Later steps read the files, so a lost executor costs no recomputation of
+    what came before. The folder goes when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
