@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.chosen_rows import keep_rows
 from storelens.session import fresh_dir, stored
 from storelens.sources.tables import read_table
 
@@ -113,6 +114,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts."""
+    kept = exact_duplicates(docs).where("kept").select("doc_id", "text_sha256")
+    return keep_rows(docs, kept, F.sha2(normalised(F.col("text")), 256))
+
+
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Exact duplicates among all documents."""
     return exact_duplicates(read_table(spark, root, "documents"))

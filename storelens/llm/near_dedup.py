@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.chosen_rows import keep_rows
 from storelens.llm.word_hashes import chain, hash_words, slices
 from storelens.operators.components import component_labels
 from storelens.session import stored
@@ -37,8 +38,13 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield np.unique(chain(hashes[a:b], min(n, b - a)) if b > a else hashes[:0])
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
+                       F.col("text").cast("binary").alias("text"))
+
+
 def sketches(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, n_shingles, same, sketch``; ``same`` is one string for equal sets only."""
+    """``doc_id, text_hash, n_shingles, same, sketch``; ``same`` is one string for equal sets only."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, same, values = [], [], []
@@ -47,11 +53,10 @@ def sketches(docs: DataFrame, n: int) -> DataFrame:
                 same.append(f"{len(s)}-{int(s.sum(dtype=np.uint64)):x}-{int(np.bitwise_xor.reduce(s * s)) if len(s) else 0:x}")
                 values.append(s[:K].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(same, pa.string()),
-                 pa.array(values, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "same", "sketch"])
+                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(same, pa.string()),
+                 pa.array(values, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "same", "sketch"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, same string, sketch array<long>")
+    return _keyed(docs).mapInArrow(sketch, "doc_id long, text_hash long, n_shingles long, same string, sketch array<long>")
 
 
 def _alike(a: str, b: str) -> Column:
@@ -135,141 +140,48 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     Shingles are runs of ``n`` words, A-Z lower-cased; texts are linked when
     100 * intersection >= percent * union of their shingles. Columns: doc_id,
-    n_shingles, component_id (the smallest doc_id reachable) and kept
-    (whether that is the row's own). Texts without words are linked with
-    nothing. Rows that repeat a doc_id with the same text share one verdict;
-    a null doc_id is in no group but its own and stays.
+    n_shingles, component_id (the smallest doc_id reachable), kept (whether
+    that is the row's own), text_hash and first (whether doc_id and text_hash
+    are the smallest of the group). Texts without words are linked with
+    nothing. Rows with a null doc_id are in no group but their own and stay.
     """
     rows = stored(sketches(docs, n), "sketches")
     sets = rows.where("n_shingles > 0 and doc_id is not null").groupBy("same").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+        F.min(F.struct("doc_id", "text_hash")).alias("lead"), F.first("n_shingles").alias("size"),
+        F.first("sketch").alias("sketch")).withColumn("id", F.xxhash64("same"))
     sets = stored(sets, "shingle-sets")
-    clusters = stored(component_labels(candidate_links(sets, percent / 100)), "clusters")
-    members = clusters.join(sets.select(F.col("id").alias("node"), "size"), "node")
+    clusters = stored(component_labels(candidate_links(sets.select("id", "size", "sketch"), percent / 100)), "clusters")
+    members = clusters.join(sets.select(F.col("id").alias("node"), "size", "lead"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK).alias("blocks"))
     members = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     # A text meets those of every block of its cluster, its own included.
-    members = members.select(F.col("node").alias("doc_id"), "component", "own", F.explode(
+    members = members.select("node", "lead.*", "component", "own", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
-        "doc_id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, same string, sketch array<long>")
-
-
-def _alike(a: str, b: str) -> Column:
-    """Whether the sketch of the union of two texts has enough values that both hold."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, K)
-    both = F.size(F.array_intersect(union, F.array_intersect(a, b)))
-    return both * K >= F.size(union) * SHARED
-
-
-def _near_size(a: str, b: str, threshold: float) -> Column:
-    return F.least(a, b) >= threshold * F.greatest(a, b)
-
-
-def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
-    """Links ``(a, b)`` that connect all texts of ``sets(id, size, sketch)`` that may be alike.
-
-    Sketches of texts that are alike share SHARED of K values or more, so
-    they still share one when each drops its SHARED - 1 most frequent values:
-    passages found everywhere make no lists. In each list the text whose
-    values are the most frequent, often the original, is linked with the
-    others first; two texts under the same original need no link of their own.
-    """
-    values = sets.select("id", "size", F.explode("sketch").alias("value"))
-    common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    found = values.join(common, "value").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("n", "value"))).alias("found"), F.sum("n").alias("weight"))
-    dropped = F.greatest(F.floor(F.size("sketch") * SHARED / K) - 1, F.lit(0))
-    entries = sets.join(found, "id").withColumn("used", (F.size("found") - dropped).cast("int")).where("used > 0")
-    entries = stored(entries.select("id", "size", "sketch", "weight", F.slice("found", 1, F.col("used"))["value"]
-                                    .alias("values")), "sketch-lists")
-    lists = entries.select("id", "weight", F.explode("values").alias("value"))
-    hubs = lists.groupBy("value").agg(F.max(F.struct("weight", "id")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    rays = lists.join(hubs, "value").where("id <> hub.id").select("id", F.col("hub.id").alias("top"), "hub.weight").distinct()
-    tops = entries.select(F.col("id").alias("top"), F.col("size").alias("top_size"), F.col("sketch").alias("top_sketch"))
-    rays = rays.join(entries.select("id", "size", "sketch"), "id").join(tops, "top").where(
-        _near_size("size", "top_size", threshold) & _alike("sketch", "top_sketch"))
-    rays = stored(rays.select("id", "top", "weight"), "sketch-rays")
-    under = rays.groupBy("id").agg(F.max(F.struct("weight", "top"))["top"].alias("top"))
-    rest = entries.join(under, "id", "left").select(
-        "id", "size", "sketch", F.coalesce("top", "id").alias("top"), F.explode("values").alias("value"))
-    rest = rest.join(hubs.where("n > 2").select("value"), "value", "left_semi")
-    pairs = rest.alias("x").join(rest.alias("y"), (F.col("x.value") == F.col("y.value")) & (F.col("x.id") < F.col("y.id"))
-                                 & (F.col("x.top") != F.col("y.top")) & _near_size("x.size", "y.size", threshold)
-                                 & _alike("x.sketch", "y.sketch"))
-    return rays.select(F.col("id").alias("a"), F.col("top").alias("b")).unionByName(
-        pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-
-
-def _exact_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets with 100 * intersection >= percent * union.
-
-    Sets already connected are not compared again.
-    """
-    sizes = np.array([len(s) for s in sets])
-    values = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    group = np.arange(len(sets))
-    links = []
-    first, last = np.searchsorted(values, values, "left"), np.searchsorted(values, values, "right")
-    weight = np.bincount(owner, weights=last - first, minlength=len(sets)) / sizes
-    order = np.argsort(-weight, kind="stable")
-    for i in order:
-        # Texts connected with the first need no further link among themselves.
-        if i != order[0] and group[i] == group[order[0]]:
-            continue
-        a, b = np.searchsorted(values, sets[i], "left"), np.searchsorted(values, sets[i], "right")
-        held = np.repeat(a - np.concatenate([[0], np.cumsum(b - a)[:-1]]), b - a) + np.arange((b - a).sum())
-        both = np.bincount(owner[held], minlength=len(sets))
-        near = np.flatnonzero((100 * both >= percent * (sizes + sizes[i] - both)) & (group != group[i]))
-        for j in near:
-            if group[j] != group[i]:
-                links.append((int(ids[i]), int(ids[j])))
-                group[group == group[j]] = group[i]
-    return links
-
-
-def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """For each row of ``docs(doc_id, text, ...)``: its shingle count and its group.
-
-    Shingles are runs of ``n`` words, A-Z lower-cased; texts are linked when
-    100 * intersection >= percent * union of their shingles. Columns: doc_id,
-    n_shingles, component_id (the smallest doc_id reachable) and kept
-    (whether that is the row's own). Texts without words are linked with
-    nothing. Rows that repeat a doc_id with the same text share one verdict;
-    a null doc_id is in no group but its own and stays.
-    """
-    rows = stored(sketches(docs, n), "sketches")
-    sets = rows.where("n_shingles > 0 and doc_id is not null").groupBy("same").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
-    sets = stored(sets, "shingle-sets")
-    clusters = stored(component_labels(candidate_links(sets, percent / 100)), "clusters")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = clusters.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    # A text meets those of every block of its cluster, its own included.
-    members = members.select(F.col("node").alias("doc_id"), "component", "own", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    members = members.where("own = 0 or other >= 0").select(
-        "doc_id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(
-        members, "doc_id")
+        "node", "doc_id", "text_hash", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop_duplicates("doc_id")
+        pdf = pdf.drop_duplicates("node")
         found = list(shingle_sets(pa.array(pdf["text"], pa.binary()), n))
-        return pd.DataFrame(_exact_links(pdf["doc_id"].to_numpy(), found, percent), columns=["a", "b"])
+        return pd.DataFrame(_exact_links(pdf["node"].to_numpy(), found, percent), columns=["a", "b"])
 
-    links = texts.groupBy("component", "low", "high").applyInPandas(compare, "a long, b long")
+    links = _keyed(docs).join(members, ["doc_id", "text_hash"]).groupBy("component", "low", "high").applyInPandas(
+        compare, "a long, b long")
     groups = component_labels(links).withColumnRenamed("node", "id")
-    sets = sets.join(groups, "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
-    return rows.join(sets, "same", "left").select(
-        "doc_id", "n_shingles", F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component_id")), "doc_id")
-        .alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    sets = stored(sets.join(groups, "id", "left").select("same", "lead", F.coalesce("component", "id").alias("group")), "groups")
+    leads = sets.groupBy("group").agg(F.min("lead").alias("lead"))
+    found = rows.drop("sketch").join(sets.drop("lead").join(leads, "group"), "same", "left")
+    alone = F.col("doc_id").isNull() | F.col("lead").isNull()
+    return found.withColumn("component_id", F.when(alone, F.col("doc_id")).otherwise(F.col("lead.doc_id"))).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash",
+        (alone | (F.struct("doc_id", "text_hash") == F.col("lead"))).alias("first"))
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates; all without words stay."""
+    first = near_duplicates(docs, n, percent).where("first").select("doc_id", "text_hash")
+    return keep_rows(docs, first, F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicates among all documents by runs of four words."""
-    return near_duplicates(read_table(spark, root, "documents"), n=4)
+    return near_duplicates(read_table(spark, root, "documents"), n=4).drop("first")
