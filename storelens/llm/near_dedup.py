@@ -24,8 +24,10 @@ from storelens.sources.tables import read_table
 
 #: Values in a sketch. Of two texts that are 80 % alike, fewer than SHARED of
 #: the smallest K values of the union are in both with a chance of 1 in 10**7.
-K = 32
-SHARED = 12
+K = 48
+SHARED = 22
+#: Lists of more texts aren't paired; all their texts go into one cluster.
+LONG_LIST = 32
 #: Clusters with more shingles are compared in pairs of blocks of about this many.
 BLOCK = 1_000_000
 
@@ -62,47 +64,41 @@ def sketches(docs: DataFrame, n: int) -> DataFrame:
 def _alike(a: str, b: str) -> Column:
     """Whether the sketch of the union of two texts has enough values that both hold."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, K)
-    both = F.size(F.array_intersect(union, F.array_intersect(a, b)))
-    return both * K >= F.size(union) * SHARED
+    both = F.array_intersect(a, b)
+    # The first test is cheap and turns most unlike texts away.
+    return (F.size(both) * K >= F.greatest(F.size(a), F.size(b)) * SHARED) & (
+        F.size(F.array_intersect(union, both)) * K >= F.size(union) * SHARED)
 
 
 def _near_size(a: str, b: str, threshold: float) -> Column:
     return F.least(a, b) >= threshold * F.greatest(a, b)
 
 
-def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
-    """Links ``(a, b)`` that connect all texts of ``sets(id, size, sketch)`` that may be alike.
+def candidate_clusters(sets: DataFrame, threshold: float) -> DataFrame:
+    """``node, component`` for texts of ``sets(id, size, sketch)``; those that may be alike share a component.
 
     Sketches of texts that are alike share SHARED of K values or more, so
     they still share one when each drops its SHARED - 1 most frequent values:
-    passages found everywhere make no lists. In each list the text whose
-    values are the most frequent, often the original, is linked with the
-    others first; two texts under the same original need no link of their own.
+    most passages found everywhere make no lists. The texts of a list are
+    paired, and the sketch of their union decides. A long list would make too
+    many pairs; its texts are clustered as they are, for whole sets to decide.
     """
-    values = sets.select("id", "size", F.explode("sketch").alias("value"))
+    values = sets.select("id", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     found = values.join(common, "value").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("n", "value"))).alias("found"), F.sum("n").alias("weight"))
+        F.sort_array(F.collect_list(F.struct("n", "value"))).alias("found"))
     dropped = F.greatest(F.floor(F.size("sketch") * SHARED / K) - 1, F.lit(0))
     entries = sets.join(found, "id").withColumn("used", (F.size("found") - dropped).cast("int")).where("used > 0")
-    entries = stored(entries.select("id", "size", "sketch", "weight", F.slice("found", 1, F.col("used"))["value"]
-                                    .alias("values")), "sketch-lists")
-    lists = entries.select("id", "weight", F.explode("values").alias("value"))
-    hubs = lists.groupBy("value").agg(F.max(F.struct("weight", "id")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    rays = lists.join(hubs, "value").where("id <> hub.id").select("id", F.col("hub.id").alias("top"), "hub.weight").distinct()
-    tops = entries.select(F.col("id").alias("top"), F.col("size").alias("top_size"), F.col("sketch").alias("top_sketch"))
-    rays = rays.join(entries.select("id", "size", "sketch"), "id").join(tops, "top").where(
-        _near_size("size", "top_size", threshold) & _alike("sketch", "top_sketch"))
-    rays = stored(rays.select("id", "top", "weight"), "sketch-rays")
-    under = rays.groupBy("id").agg(F.max(F.struct("weight", "top"))["top"].alias("top"))
-    rest = entries.join(under, "id", "left").select(
-        "id", "size", "sketch", F.coalesce("top", "id").alias("top"), F.explode("values").alias("value"))
-    rest = rest.join(hubs.where("n > 2").select("value"), "value", "left_semi")
-    pairs = rest.alias("x").join(rest.alias("y"), (F.col("x.value") == F.col("y.value")) & (F.col("x.id") < F.col("y.id"))
-                                 & (F.col("x.top") != F.col("y.top")) & _near_size("x.size", "y.size", threshold)
-                                 & _alike("x.sketch", "y.sketch"))
-    return rays.select(F.col("id").alias("a"), F.col("top").alias("b")).unionByName(
-        pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    entries = stored(entries.select("id", "size", "sketch", F.slice("found", 1, F.col("used"))["value"].alias("values")),
+                     "sketch-lists")
+    lists = entries.select("id", F.explode("values").alias("value")).groupBy("value").agg(
+        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = entries.select("id", "size", "sketch", F.explode("values").alias("value")).join(lists, "value")
+    short = members.where(F.col("n") <= LONG_LIST)
+    pairs = short.alias("x").join(short.alias("y"), (F.col("x.value") == F.col("y.value")) & (F.col("x.id") < F.col("y.id"))
+                                  & _near_size("x.size", "y.size", threshold) & _alike("x.sketch", "y.sketch"))
+    return component_labels(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).unionByName(
+        members.where(F.col("n") > LONG_LIST).select(F.col("id").alias("a"), F.col("first").alias("b"))))
 
 
 def _exact_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -150,7 +146,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         F.min(F.struct("doc_id", "text_hash")).alias("lead"), F.first("n_shingles").alias("size"),
         F.first("sketch").alias("sketch")).withColumn("id", F.xxhash64("same"))
     sets = stored(sets, "shingle-sets")
-    clusters = stored(component_labels(candidate_links(sets.select("id", "size", "sketch"), percent / 100)), "clusters")
+    clusters = stored(candidate_clusters(sets.select("id", "size", "sketch"), percent / 100), "clusters")
     members = clusters.join(sets.select(F.col("id").alias("node"), "size", "lead"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK).alias("blocks"))
     members = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
