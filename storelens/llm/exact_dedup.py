@@ -91,8 +91,9 @@ def build_index(docs: DataFrame, keys: DataFrame, path: str) -> DataFrame:
     owned = texts.mapInArrow(_merge_copies, texts.schema).repartition(max(directory) + 1, "bucket")
     chains = owned.groupBy("bucket", "hash", "body").agg(
         F.max("keep_id").alias("keep_id"), F.sum("copies").alias("copies"))
-    chains.withColumn("text_sha256", F.sha2("body", 256)).write.partitionBy("bucket").parquet(f"{path}/buckets")
-    return spark.read.parquet(f"{path}/buckets")
+    chains = chains.withColumn("text_sha256", F.sha2("body", 256))
+    chains.write.partitionBy("bucket").parquet(f"{path}/buckets")
+    return spark.read.schema(chains.schema).parquet(f"{path}/buckets")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -30,12 +30,14 @@ PROBES = 8
 PAIR_WORDS = 4096
 #: Exact counts of the most frequent words, up to so many, are held by every worker; the rest are joined.
 HELD_WORDS = 1_000_000
-#: Rows of the filter that are built by one task each.
+#: Distinct n-grams that a task adds up before it passes their counts on.
+COUNTED_AT_ONCE = 1_000_000
+#: Parts of the filter that are built by one task each.
 SEGMENT_BYTES = 1 << 20
 #: Words of weight that the single-word estimate has beside a pair's count.
 PAIR_WEIGHT = 20.0
 END = np.uint64(0x5EED0F7E57)
-LEVEL_STEP = np.uint64(0xD1B54A32D192ED03)
+LEVEL_STEP = 0xD1B54A32D192ED03
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -69,25 +71,34 @@ def count_ngrams(docs: DataFrame, frequent: np.ndarray | None = None) -> DataFra
     shared = None if frequent is None else docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for _, _, data, bounds in slices(batch["text"]):
-                grams, starts = _with_ends(data, bounds)
+                more, starts = _with_ends(data, bounds)
                 if shared is not None:
-                    grams, _ = _pairs(grams, starts, shared.value)
-                grams, n = np.unique(grams, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
+                    more, _ = _pairs(more, starts, shared.value)
+                grams, which = np.unique(np.concatenate([grams, more]), return_inverse=True)
+                n = np.bincount(which, weights=np.concatenate([n, np.ones(len(more))]), minlength=len(grams)).astype(np.int64)
+                if len(grams) > COUNTED_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+                    grams, n = grams[:0], n[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
 
     return _texts(docs).where("not held_out").select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(
         F.sum("n").alias("n"))
 
 
-def _bits(grams: np.ndarray, level: np.ndarray | int, size: int) -> Iterator[np.ndarray]:
-    """The PROBES bit positions, among ``size``, of grams at a level: all in one segment."""
-    a = mix(grams + np.asarray(level, dtype=np.uint64) * LEVEL_STEP)
-    segment = a % np.uint64(size // (8 * SEGMENT_BYTES)) * np.uint64(8 * SEGMENT_BYTES)
-    b = mix(a) | np.uint64(1)
+def _entries(grams: np.ndarray, level: int) -> np.ndarray:
+    """What stands for grams at a level in the filter."""
+    return mix(grams + np.uint64(level * LEVEL_STEP % 2**64))
+
+
+def _bits(entries: np.ndarray, segments: int) -> Iterator[np.ndarray]:
+    """The PROBES bit positions of entries, all in one of the filter's segments."""
+    segment = entries % np.uint64(segments) * np.uint64(8 * SEGMENT_BYTES)
+    step = mix(entries) | np.uint64(1)
     for i in range(PROBES):
-        yield segment + (mix(a + np.uint64(i) * b) & np.uint64(8 * SEGMENT_BYTES - 1))
+        yield segment + (mix(entries + np.uint64(i) * step) & np.uint64(8 * SEGMENT_BYTES - 1))
 
 
 def build_filter(counts: DataFrame) -> np.ndarray:
@@ -95,30 +106,29 @@ def build_filter(counts: DataFrame) -> np.ndarray:
     level = (F.floor(F.log("n") / float(np.log(RATIO)) + 1e-9) + 1).cast("int")
     entries = counts.agg(F.sum(level)).first()[0] or 0
     segments = max(1, -(-entries * ENTRY_BITS // (8 * SEGMENT_BYTES)))
-    size = segments * 8 * SEGMENT_BYTES
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = batch["gram"].to_numpy().view(np.uint64)
             levels = batch["level"].to_numpy()
-            bits = [np.stack(list(_bits(grams[levels >= j], j, size)), axis=1) for j in range(1, max(levels, default=0) + 1)]
-            if bits:
-                bits = np.concatenate(bits)
-                segment = bits[:, 0] // np.uint64(8 * SEGMENT_BYTES)
+            found = [_entries(grams[levels >= j], j) for j in range(1, max(levels, default=0) + 1)]
+            if found:
+                found = np.concatenate(found)
+                segment = found % np.uint64(segments)
                 order = np.argsort(segment, kind="stable")
-                cuts = np.flatnonzero(np.diff(segment[order])) + 1
-                for rows in np.split(order, cuts):
-                    own = np.unique(bits[rows] % np.uint64(8 * SEGMENT_BYTES)).astype(np.uint32)
+                for rows in np.split(order, np.flatnonzero(np.diff(segment[order])) + 1):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(segment[rows[0]])], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["segment", "bits"])
+                        [pa.array([int(segment[rows[0]])], pa.int32()), pa.array([found[rows].tobytes()], pa.binary())],
+                        ["segment", "bits"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: dict[int, np.ndarray] = {}
         for batch in batches:
-            for k, bits in zip(batch["segment"].to_pylist(), batch["bits"].to_pylist()):
+            for k, entries in zip(batch["segment"].to_pylist(), batch["bits"].to_pylist()):
                 set_bits = own.setdefault(k, np.zeros(SEGMENT_BYTES, dtype=np.uint8))
-                at = np.frombuffer(bits, dtype=np.uint32)
-                np.bitwise_or.at(set_bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
+                for at in _bits(np.frombuffer(entries, dtype=np.uint64), segments):
+                    at = at & np.uint64(8 * SEGMENT_BYTES - 1)
+                    np.bitwise_or.at(set_bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
         for k, set_bits in own.items():
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([set_bits.tobytes()], pa.binary())], ["segment", "bits"])
 
@@ -137,7 +147,7 @@ def read_counts(filled: np.ndarray, grams: np.ndarray) -> np.ndarray:
     while len(asked):
         level += 1
         hit = np.ones(len(asked), dtype=bool)
-        for at in _bits(grams[asked], level, 8 * len(filled)):
+        for at in _bits(_entries(grams[asked], level), len(filled) // SEGMENT_BYTES):
             hit &= (filled[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
         asked = asked[hit]
         levels[asked] = level

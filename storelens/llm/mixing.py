@@ -21,7 +21,7 @@ from storelens.sources.tables import read_table
 
 #: Labelled documents, at most about so many, that the classifier learns from.
 TRAINING_ROWS = 20_000
-FEATURES = 1 << 17
+FEATURES = 1 << 15
 #: Probabilities are rounded to this fraction; three domains have 20,301 such mixtures.
 GRID = 200
 STEPS = 60
