@@ -11,15 +11,15 @@ returning a half-finished answer.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators.components import component_labels
 from storelens.session import checkpointed, enable_checkpoints
 from storelens.sources.tables import read_table
 
-class NotConverged(RuntimeError):
-    """An iterative graph job hit its round cap before converging."""
-
 
 def distinct_edges(referrals: DataFrame) -> DataFrame:
     """Directed edges (src, dst): one per distinct referral pair with a known target."""
@@ -140,8 +140,7 @@ def referral_pagerank_fixed(spark: SparkSession, root: str, rounds: int = 10) ->
     return pagerank_fixed_rounds(spark, _edges(spark, root), rounds)
 
 
-def pagerank_until_converged(spark: SparkSession, edges: DataFrame, tol: float = 1e-4,
-                             max_rounds: int = 200) -> DataFrame:
+def pagerank_until_converged(spark: SparkSession, edges: DataFrame, tol: float = 1e-4) -> DataFrame:
     """PageRank over every endpoint, iterated until no rank moves more than ``tol``.
 
     Self-loops are removed; a vertex with no incoming edge settles at 0.15;
@@ -155,7 +154,7 @@ def pagerank_until_converged(spark: SparkSession, edges: DataFrame, tol: float =
     vertices = (simple.select(F.col("src").alias("v"))
                 .union(simple.select(F.col("dst").alias("v"))).distinct())
     ranks = keeper.keep(vertices.withColumn("rank", F.lit(1.0)), 1)
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         got = (weighted.join(ranks, weighted["src"] == ranks["v"])
                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("got")))
         new = (ranks.join(got, ranks["v"] == got["dst"], "left")
@@ -166,7 +165,6 @@ def pagerank_until_converged(spark: SparkSession, edges: DataFrame, tol: float =
         ranks = new.select("v", "rank")
         if change is None or change <= tol:
             return ranks.select(F.col("v").alias("member_sk"), "rank")
-    raise NotConverged(f"PageRank did not converge within {max_rounds} rounds")
 
 
 def referral_pagerank_converged(spark: SparkSession, root: str) -> DataFrame:
@@ -175,38 +173,13 @@ def referral_pagerank_converged(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- components
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.filter(F.col("src") != F.col("dst"))
-    return e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def weak_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
-                    max_rounds: int = 200) -> DataFrame:
-    """Label every vertex with the smallest vertex id of its weakly connected component.
-
-    Each round only vertices whose label dropped in the previous round offer
-    it to their neighbours, and a vertex takes the smallest offer below its
-    label; rounds stop when no label changes, after at most the component
-    diameter plus one rounds. One action per round tests for change.
-    """
-    keeper = _Rounds(spark)
-    both = _undirected(edges).repartition("src").persist()
-    labels = keeper.keep(vertices.select(F.col("v"), F.col("v").alias("label"),
-                                         F.lit(True).alias("changed")).distinct(), 1)
-    for i in range(1, max_rounds + 1):
-        active = labels.filter("changed")
-        offered = (both.join(active, both["src"] == active["v"])
-                   .groupBy("dst").agg(F.min("label").alias("offer")))
-        new = (labels.join(offered, labels["v"] == offered["dst"], "left")
-               .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")))
-        new = keeper.keep(new, i + 1)
-        labels = new
-        if new.filter("changed").limit(1).count() == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-            return labels.join(sizes, "label").select(
-                F.col("v").alias("member_sk"), F.col("label").alias("component"), "size")
-    raise NotConverged(f"components did not settle within {max_rounds} rounds")
+def weak_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every vertex with the smallest vertex id of its weakly connected component."""
+    labels = component_labels(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = vertices.select("v").distinct().join(labels, F.col("v") == F.col("node"), "left").select(
+        F.col("v").alias("member_sk"), F.coalesce("component", "v").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("member_sk", "component", "size")
 
 
 def referral_components(spark: SparkSession, root: str) -> DataFrame:
@@ -272,20 +245,19 @@ def referral_triangles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- paths, reach
 
-def shortest_distances(spark: SparkSession, weighted: DataFrame, source: int,
-                       max_rounds: int = 1000) -> DataFrame:
+def shortest_distances(spark: SparkSession, weighted: DataFrame, source: int) -> DataFrame:
     """Smallest total edge weight from ``source`` to every vertex (null if unreachable).
 
     Frontier relaxation over one state table (vertex, distance, improved):
     each round only vertices improved in the previous round relax their
     out-edges, and the round ends with one action testing for improvement.
     It stops when nothing improves, at most one round per edge of the
-    longest shortest path.
+    longest shortest path; weights must not be negative.
     """
     keeper = _Rounds(spark)
     w = weighted.repartition("src").persist()
     state = spark.createDataFrame([(source, 0.0, True)], "v bigint, d double, changed boolean")
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         frontier = state.filter("changed")
         offers = (w.join(frontier, w["src"] == frontier["v"])
                   .groupBy("dst").agg(F.min(F.col("d") + F.col("weight")).alias("offer")))
@@ -297,8 +269,6 @@ def shortest_distances(spark: SparkSession, weighted: DataFrame, source: int,
         state = keeper.keep(new, i)
         if state.filter("changed").limit(1).count() == 0:
             break
-    else:
-        raise NotConverged(f"shortest paths did not settle within {max_rounds} rounds")
     vertices = (weighted.select(F.col("src").alias("v")).union(weighted.select(F.col("dst").alias("v")))
                 .union(spark.createDataFrame([(source,)], "v bigint")).distinct())
     return (vertices.join(state.select("v", "d"), "v", "left")
@@ -313,8 +283,7 @@ def referral_shortest_paths(spark: SparkSession, root: str, source: int = 1) ->
     return shortest_distances(spark, weighted, source)
 
 
-def reachable(spark: SparkSession, edges: DataFrame, source: int,
-              max_rounds: int = 1000) -> DataFrame:
+def reachable(spark: SparkSession, edges: DataFrame, source: int) -> DataFrame:
     """Vertices reachable from ``source`` with their fewest hops (breadth first).
 
     One state table (vertex, hops, reached this round) grows by the new
@@ -327,7 +296,7 @@ def reachable(spark: SparkSession, edges: DataFrame, source: int,
     start = spark.createDataFrame([(source,)], "v bigint")
     seen = spark.createDataFrame([], "v bigint, hops int, fresh boolean")
     frontier = start
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         nxt = (e.join(frontier, e["src"] == frontier["v"]).select(F.col("dst").alias("v"))
                .distinct().join(seen.select("v"), "v", "left_anti"))
         grown = seen.select("v", "hops", F.lit(False).alias("fresh")).union(
@@ -336,7 +305,6 @@ def reachable(spark: SparkSession, edges: DataFrame, source: int,
         if seen.filter("fresh").limit(1).count() == 0:
             return seen.select(F.col("v").alias("member_sk"), "hops")
         frontier = seen.filter(F.col("fresh") & (F.col("v") != F.lit(source))).select("v")
-    raise NotConverged(f"reach did not finish within {max_rounds} rounds")
 
 
 def referral_reach(spark: SparkSession, root: str, source: int = 1) -> DataFrame:

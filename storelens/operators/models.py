@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from storelens.operators.aggregates import baskets
 from storelens.operators.statistics import min_max_scaled, store_features
 from storelens.operators.text import review_token_lists, word_counts
+from storelens.session import stored
 from storelens.sources.tables import read_table
 
 SEED = 17
@@ -98,19 +99,32 @@ def store_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 
 # ---------------------------------------------------------------- recommendations
 
+def _numbered(ids: DataFrame, name: str) -> DataFrame:
+    """``id`` with an integer ``name`` for each distinct id, numbered in 1024 groups at once."""
+    group = F.pmod(F.xxhash64("id"), F.lit(1024))
+    nth = F.row_number().over(Window.partitionBy("group").orderBy("id")) - 1
+    return ids.distinct().withColumn("group", group).select("id", (nth * 1024 + F.col("group")).cast("int").alias(name))
+
+
 def recommend_items(reviews: DataFrame, top_n: int = 5, rank: int = 8) -> DataFrame:
-    """Top-n items for each member from a factorisation of their review ratings."""
-    ratings = reviews.filter(F.col("rating").isNotNull() & F.col("item_sk").isNotNull()).select(
-        F.col("member_sk").cast("int").alias("user"), F.col("item_sk").cast("int").alias("item"),
-        F.col("rating").cast("float").alias("rating"))
+    """Top-n items for each member from a factorisation of their review ratings.
+
+    The factorisation takes 32-bit ids, so members and items are numbered
+    first and get their own ids back at the end.
+    """
+    rated = reviews.filter("rating is not null and item_sk is not null and member_sk is not null")
+    users = stored(_numbered(rated.select(F.col("member_sk").alias("id")), "user"), "rated-members")
+    items = stored(_numbered(rated.select(F.col("item_sk").alias("id")), "item"), "rated-items")
+    ratings = rated.join(users, rated["member_sk"] == users["id"]).drop("id").join(
+        items, rated["item_sk"] == items["id"]).select("user", "item", F.col("rating").cast("float").alias("rating"))
     model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="user", itemCol="item",
                 ratingCol="rating", coldStartStrategy="drop", seed=SEED,
                 nonnegative=True).fit(ratings)
     recs = model.recommendForAllUsers(top_n)
-    return recs.select(F.col("user").cast("bigint").alias("member_sk"),
-                       F.posexplode("recommendations").alias("pos", "r")).select(
-        "member_sk", (F.col("pos") + 1).alias("rank"),
-        F.col("r.item").cast("bigint").alias("item_sk"), F.col("r.rating").alias("score"))
+    recs = recs.join(users.withColumnRenamed("id", "member_sk"), "user").select(
+        "member_sk", F.posexplode("recommendations").alias("pos", "r"))
+    return recs.withColumn("item", F.col("r.item")).join(items.withColumnRenamed("id", "item_sk"), "item").select(
+        "member_sk", (F.col("pos") + 1).alias("rank"), "item_sk", F.col("r.rating").alias("score"))
 
 
 def item_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -351,7 +365,8 @@ def word_synonyms(reviews: DataFrame, words: list[str] | None = None, per_word:
     """
     spark = reviews.sparkSession
     docs = review_token_lists(reviews).select("tokens")
-    model = Word2Vec(vectorSize=50, minCount=2, seed=SEED, inputCol="tokens",
+    spread = spark.sparkContext.defaultParallelism
+    model = Word2Vec(vectorSize=50, minCount=1, numPartitions=spread, seed=SEED, inputCol="tokens",
                      outputCol="v", maxIter=3).fit(docs)
     if not words:
         counts = word_counts(docs.select(F.concat_ws(" ", "tokens").alias("t")), "t")

@@ -37,7 +37,7 @@ ITEM_DDL = (
     "imanufactid INT, imanufact STRING, isize STRING, iformulation STRING, icolor STRING, "
     "iunits STRING, icontainer STRING, imanagerid INT, iproductname STRING")
 
-SCHEMAS = {"store_sales": SALES_SCHEMA, "store": STORE_DDL, "date": DATE_DDL, "item": ITEM_DDL}
+SCHEMAS = {"store_sales": SALES_SCHEMA, "store": STORE_DDL, "date_dim": DATE_DDL, "item": ITEM_DDL}
 
 # Text fields keep their blanks: padding is part of the delivered value.
 RAW_OPTIONS = {"sep": "|", "header": "false", "mode": "PERMISSIVE", "quote": '"',
@@ -67,5 +67,5 @@ def batch_report(spark: SparkSession, root: str, batch_date: str,
     return build_report(
         read_batch_table(spark, root, batch_date, "store_sales"),
         read_batch_table(spark, root, batch_date, "store"),
-        read_batch_table(spark, root, batch_date, "date"),
+        read_batch_table(spark, root, batch_date, "date_dim"),
         read_batch_table(spark, item_root or root, batch_date, "item"))

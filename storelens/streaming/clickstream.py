@@ -134,9 +134,10 @@ def welch_test(stats: DataFrame) -> DataFrame:
     sa = F.col("var_a") / F.col("n_a")
     sb = F.col("var_b") / F.col("n_b")
     enough = (F.col("n_a") >= 2) & (F.col("n_b") >= 2)
-    t = F.when(enough, (F.col("mean_a") - F.col("mean_b")) / F.sqrt(sa + sb))
-    dof = F.when(enough, (sa + sb) ** 2 / (sa ** 2 / (F.col("n_a") - 1)
-                                          + sb ** 2 / (F.col("n_b") - 1)))
+    # Two constant arms have no variance and so no statistic.
+    t = F.when(enough, F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(sa + sb)))
+    dof = F.when(enough, F.try_divide((sa + sb) ** 2, sa ** 2 / (F.col("n_a") - 1)
+                                      + sb ** 2 / (F.col("n_b") - 1)))
     return row.select(F.coalesce("n_a", F.lit(0)).cast("bigint").alias("n_a"),
                       F.coalesce("n_b", F.lit(0)).cast("bigint").alias("n_b"),
                       "mean_a", "mean_b", "var_a", "var_b", t.alias("t"), dof.alias("df"))

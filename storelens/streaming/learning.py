@@ -15,6 +15,7 @@ replayed after a failure produces the same version again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +32,9 @@ def _previous_model(spark: SparkSession, path: str, batch_id: int) -> list[tuple
     try:
         df = spark.read.schema(T.StructType(
             MODEL_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])).parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     earlier = df.filter(F.col(BATCH_COLUMN) < batch_id)
     last = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
