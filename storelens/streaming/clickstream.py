@@ -261,11 +261,27 @@ def review_view_matches(reviews: DataFrame, views: DataFrame, item: DataFrame,
         "review_id", F.col("_rm").alias("member_sk"), "review_ts", "view_ts", "url")
 
 
-def view_review_stream_join(spark: SparkSession, root: str) -> DataFrame:
-    df = review_view_matches(stream_table(spark, root, "reviews"),
-                             stream_table(spark, root, "page_views"),
-                             read_table(spark, root, "item"))
-    return _run_append(spark, "view_review_stream_join", df)
+def with_late_matches(prompt: DataFrame, reviews: DataFrame, views: DataFrame,
+                      item: DataFrame) -> DataFrame:
+    """The stream's matches and those it missed because a row came after the watermark.
+
+    The missed ones are what a join of the landed tables finds beyond
+    ``prompt``, compared as bags, so every match is there once whatever the
+    order of arrival.
+    """
+    late = review_view_matches(reviews, views, item).exceptAll(prompt)
+    return prompt.unionByName(late)
+
+
+def view_review_stream_join(spark: SparkSession, root: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Match both streams as they arrive, then add the matches of late rows."""
+    item = read_table(spark, root, "item")
+    df = review_view_matches(stream_table(spark, root, "reviews", max_files_per_trigger),
+                             stream_table(spark, root, "page_views", max_files_per_trigger), item)
+    return with_late_matches(_run_append(spark, "view_review_stream_join", df),
+                             read_table(spark, root, "reviews"),
+                             read_table(spark, root, "page_views"), item)
 
 
 # ---------------------------------------------------------------- log grep

@@ -1,6 +1,6 @@
 """Click-stream streams equal their batch definitions on the landed tables."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -127,6 +127,23 @@ def test_review_view_join_on_made_up_rows(spark):
                           (2, 8, dt(2002, 12, 2, 11, 59)), (2, 8, dt(2002, 12, 2, 11, 59))])
 
 
+def test_review_view_join_keeps_late_rows(spark, tmp_path):
+    # made-up reviews and page views that arrive one file at a time, the oldest last
+    days = [datetime(2002, 12, d, 12, 0) for d in (20, 12, 2)]
+    for day in days:
+        spark.createDataFrame([(day.day, 7, 10, day)], "review_id bigint, member_sk bigint, item_sk bigint, "
+                              "review_ts timestamp").coalesce(1).write.mode("append").parquet(f"{tmp_path}/reviews.parquet")
+        spark.createDataFrame([(7, "/item/AAAAAAAAAAAAAAAA", day - timedelta(minutes=5))] * 2,
+                              "member_sk bigint, url string, view_ts timestamp").coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/page_views.parquet")
+    spark.createDataFrame([(10, "AAAAAAAAAAAAAAAA")], "iitemsk bigint, iitemid string").write.parquet(
+        f"{tmp_path}/item.parquet")
+    want = [(day.day, day - timedelta(minutes=5)) for day in days for _ in range(2)]
+    for files in (None, 1):
+        got = C.view_review_stream_join(spark, str(tmp_path), max_files_per_trigger=files)
+        assert_same_bag(spark_rows(got.select("review_id", "view_ts")), want)
+
+
 def test_zip_error_rates_match_sql(spark, odd):
     sql = SLIDING_SQL.format(n=15, size=30, keys="zip,", where="AND zip IS NOT NULL").replace(
         "count(*) AS views",
