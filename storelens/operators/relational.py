@@ -352,15 +352,18 @@ def stratified_sample(sales: DataFrame, fractions: dict | None = None,
                       default_fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Keep each row independently with its store's probability.
 
-    Null store keys are never kept. The draw is a seeded ``rand`` per row, so
-    the same input files and seed give the same rows without any shuffle.
+    Null store keys are never kept. ``sales`` is read from files: the draw is
+    a hash of the seed, the row's file and its place there, so the same files
+    and seed give the same rows however Spark splits the files.
     """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    draw = F.pmod(place, F.lit(1 << 40)) / float(1 << 40)
     fraction = F.lit(default_fraction)
     if fractions:
         lookup = F.create_map(*[x for k, v in fractions.items()
                                 for x in (F.lit(k), F.lit(float(v)))])
         fraction = F.coalesce(F.element_at(lookup, F.col("ssstoresk")), fraction)
-    return sales.filter(F.col("ssstoresk").isNotNull() & (F.rand(seed) < fraction)).select(
+    return sales.filter(F.col("ssstoresk").isNotNull() & (draw < fraction)).select(
         *SALE_ROW_COLUMNS)
 
 

@@ -105,3 +105,15 @@ def test_store_name_variants(spark, odd):
         ck = key(current[0]) if current and current[0] is not None else None
         want.append((sid, ck, len(rs), names, len(keys)))
     assert_same_bag(spark_rows(R.store_name_variants(spark, odd)), want)
+
+
+def test_stratified_sample_does_not_depend_on_file_splits(spark, sf001):
+    kept = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "200k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            kept.append(spark_rows(R.stratified_sales_sample(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert_same_bag(kept[0], kept[1])
