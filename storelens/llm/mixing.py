@@ -119,18 +119,77 @@ def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float]
     return found.join(F.broadcast(rates), "mixture").drop("mixture")
 
 
+def _cut(rows: DataFrame, amount: float) -> int:
+    """The ``key`` below which ``rows(key, mass)`` hold ``amount`` at most, found 16 of its 48 bits at a time."""
+    low = 0
+    for shift in (32, 16, 0):
+        end = low + (1 << shift + 16)
+        sums = rows.where(F.col("key").between(low, end - 1)).groupBy(F.shiftright("key", shift).alias("part")).agg(
+            F.sum("mass").alias("mass"))
+        for r in sums.orderBy("part").collect():
+            if r["mass"] > amount:
+                low = r["part"] << shift
+                break
+            amount -= r["mass"]
+        else:
+            return end
+    return low
+
+
+def whole_times(docs: DataFrame, domains: DataFrame, targets: dict[str, float], most: float) -> DataFrame:
+    """``doc_id, text_hash, times`` for each row of ``docs``: how often to take it, without chance.
+
+    The first domain with a target sets the total, so its documents are taken
+    once. Those of another domain are taken as often as its target asks for,
+    at most ``most`` times; a domain too scarce for that stays below its
+    target. Where this isn't a whole number, the documents that most probably
+    belong to the domain are the first to be taken once less, until the domain
+    is within its target; equally probable ones share their fate.
+    """
+    names = list(targets)
+    own = F.array_position("chances", F.array_max("chances")).cast("int") - 1
+    found = domain_chances(docs.select("doc_id", "text"), domains, names).select(
+        "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "words", "chances")
+    found = stored(found.withColumn("own", own), "domain-chances")
+    mass = [F.col("chances")[i] * F.col("words") for i in range(len(names))]
+    sums = found.agg(*[F.coalesce(F.sum(m), F.lit(0.0)) for m in mass],
+                     *[F.coalesce(F.sum(F.when(F.col("own") == i, m)), F.lit(0.0)) for i, m in enumerate(mass)]).first()
+    everywhere, inside = sums[:len(names)], sums[len(names):]
+    main = next((i for i, n in enumerate(names) if targets[n] > 0), 0)
+    chance = F.element_at("chances", F.col("own") + 1)
+    found = found.withColumn("key", F.floor(chance * float((1 << 48) - 1)).cast("long"))
+    times = F.lit(1)
+    for i, name in enumerate(names):
+        if i == main or not inside[i]:
+            continue
+        # Documents of other domains hold a part of this one too.
+        wanted = everywhere[main] * targets[name] / (targets[names[main]] or 1.0) - (everywhere[i] - inside[i])
+        rate = min(max(wanted / inside[i], 0.0), most)
+        again = F.lit(int(rate))
+        if rate % 1:
+            rows = found.where(F.col("own") == i).select("key", mass[i].alias("mass"))
+            again += (F.col("key") < _cut(rows, rate % 1 * inside[i])).cast("int")
+        times = F.when(F.col("own") == i, again).otherwise(times)
+    return found.select("doc_id", "text_hash", times.alias("times"))
+
+
 def mix(docs: DataFrame, domains: DataFrame, targets: dict[str, float] = TARGETS, most: float = 4.0,
         whole: float = 0.1) -> DataFrame:
     """The rows of ``docs``, each as often as its rate says.
 
-    Rates within ``whole`` of a whole number are taken as that; with 0.5 no
-    document is taken or left by chance. The fraction of other rates is
-    decided by the document's hash, so a rerun takes the same ones.
+    Rates within ``whole`` of a whole number are taken as that. The fraction
+    of other rates is decided by the document's hash, so a rerun takes the
+    same ones. With 0.5 no document is taken or left by chance: then
+    ``whole_times`` settles each document.
     """
-    rates = mixing_rates(docs, domains, targets, most)
-    draw = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1_000_000)) / 1_000_000
-    near = F.abs(F.col("rate") - F.round("rate")) <= whole
-    times = F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + draw)).cast("int")
+    if whole >= 0.5:
+        rates = whole_times(docs, domains, targets, most)
+        times = F.col("times")
+    else:
+        rates = mixing_rates(docs, domains, targets, most)
+        draw = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1_000_000)) / 1_000_000
+        near = F.abs(F.col("rate") - F.round("rate")) <= whole
+        times = F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + draw)).cast("int")
     chosen = rates.select(F.col("doc_id").alias("id_"), F.col("text_hash").alias("hash_"), times.alias("times_"))
     chosen = chosen.where("times_ > 0").dropDuplicates(["id_", "hash_"])
     keyed = docs.select("*", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key_"))

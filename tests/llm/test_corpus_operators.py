@@ -212,3 +212,17 @@ def test_mixing_meets_its_targets_and_drops_what_has_none(spark, docs, empty):
     assert taken.columns == df.columns and {r.doc_id for r in taken.collect()} == {i for i, _, bad in rows if not bad}
     assert mixing.mix(docs, labels.limit(0)).columns == docs.columns
     assert mixing.mix(empty, labels).count() == 0
+
+
+@pytest.mark.parametrize("bad, least, most", [(6, 6, 6), (30, 5, 20), (240, 0, 20)])
+def test_mixing_keeps_clean_texts_whatever_the_toxic_share(spark, bad, least, most):
+    # Made-up texts of two kinds; the toxic ones differ in which words they have. The target of 1 % is 20 of 2,000.
+    kinds = {"toxic": "awful vile nasty foul grim cruel crude harsh".split(), "clean": "fine good calm kind warm clear bright fair".split()}
+    rows = []
+    for i in range(2000):
+        kind = "toxic" if i < bad else "clean"
+        rows.append((i, " ".join(w for k, w in enumerate(kinds[kind]) if k not in (i % 8, i // 8 % 8)), kind))
+    df = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    taken = mixing.mix(df, df.select("doc_id", "domain"), {"clean": 0.99, "toxic": 0.01}, most=1.0, whole=0.5)
+    n = Counter(r.domain for r in taken.collect())
+    assert n["clean"] == 2000 - bad and least <= n["toxic"] <= most
