@@ -1,7 +1,6 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-Counts of words and of pairs of frequent words are quantised on a logarithmic
-scale, and an n-gram of level q is put into one Bloom filter q times, once for
+Counts of words and of pairs of neighbours are quantised on a logarithmic scale, and an n-gram of level q is put into one Bloom filter q times, once for
 each level up to its own. A worker reads a count back by asking for level 1, 2
 and so on until the filter says no. The filter grows with the corpus and is
 far smaller than a table of the n-grams.
@@ -26,12 +25,10 @@ RATIO = 1.2
 #: Filter bits for each entry, and bits set by it: one probe in 300 of an absent one says yes.
 ENTRY_BITS = 12
 PROBES = 8
-#: Pairs are counted where both words are among so many most frequent ones.
-PAIR_WORDS = 4096
 #: Exact counts of the most frequent words, up to so many, are held by every worker; the rest are joined.
 HELD_WORDS = 1_000_000
-#: Distinct n-grams that a task adds up before it passes their counts on.
-COUNTED_AT_ONCE = 1_000_000
+#: N-grams that a task adds up before it passes their counts on.
+COUNTED_AT_ONCE = 2_000_000
 #: Parts of the filter that are built by one task each.
 SEGMENT_BYTES = 1 << 20
 #: Words of weight that the single-word estimate has beside a pair's count.
@@ -55,34 +52,32 @@ def _with_ends(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.insert(hashes, starts[1:], END), starts + np.arange(len(starts))
 
 
-def _pairs(tokens: np.ndarray, starts: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of pairs of neighbouring frequent words in one text, and the place of each second word."""
-    known = np.zeros(len(tokens), dtype=bool)
-    if len(frequent):
-        known = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
-    use = known[1:] & known[:-1]
+def _pairs(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of pairs of neighbours in one text, and the place of each second one."""
+    use = np.ones(max(0, len(tokens) - 1), dtype=bool)
     use[starts[1:-1] - 1] = False
     at = np.flatnonzero(use)
     return mix(tokens[at] * np.uint64(BASE) + tokens[at + 1]), at + 1
 
 
-def count_ngrams(docs: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
-    """``gram, n`` over all texts: words and ends, or pairs of ``frequent`` words (sorted hashes)."""
-    shared = None if frequent is None else docs.sparkSession.sparkContext.broadcast(frequent)
+def count_ngrams(docs: DataFrame, pairs: bool = False) -> DataFrame:
+    """``gram, n`` over all texts: words and ends, or pairs of neighbours among them."""
+
+    def added(grams: list[np.ndarray]) -> pa.RecordBatch:
+        kinds, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        grams, size = [], 0
         for batch in batches:
             for _, _, data, bounds in slices(batch["text"]):
                 more, starts = _with_ends(data, bounds)
-                if shared is not None:
-                    more, _ = _pairs(more, starts, shared.value)
-                grams, which = np.unique(np.concatenate([grams, more]), return_inverse=True)
-                n = np.bincount(which, weights=np.concatenate([n, np.ones(len(more))]), minlength=len(grams)).astype(np.int64)
-                if len(grams) > COUNTED_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
-                    grams, n = grams[:0], n[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+                grams.append(_pairs(more, starts)[0] if pairs else more)
+                size += len(grams[-1])
+                if size > COUNTED_AT_ONCE:
+                    yield added(grams)
+                    grams, size = [], 0
+        yield added(grams)
 
     return _texts(docs).where("not held_out").select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(
         F.sum("n").alias("n"))
@@ -104,7 +99,8 @@ def _bits(entries: np.ndarray, segments: int) -> Iterator[np.ndarray]:
 def build_filter(counts: DataFrame) -> np.ndarray:
     """The filter's bytes for ``counts(gram, n)``; its size follows the number of entries."""
     level = (F.floor(F.log("n") / float(np.log(RATIO)) + 1e-9) + 1).cast("int")
-    entries = counts.agg(F.sum(level)).first()[0] or 0
+    levels = stored(counts.select("gram", level.alias("level")), "gram-levels")
+    entries = levels.agg(F.sum("level")).first()[0] or 0
     segments = max(1, -(-entries * ENTRY_BITS // (8 * SEGMENT_BYTES)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +128,7 @@ def build_filter(counts: DataFrame) -> np.ndarray:
         for k, set_bits in own.items():
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([set_bits.tobytes()], pa.binary())], ["segment", "bits"])
 
-    parts = counts.select("gram", level.alias("level")).mapInArrow(place, "segment int, bits binary")
+    parts = levels.mapInArrow(place, "segment int, bits binary")
     parts = parts.repartition(segments, "segment").mapInArrow(fill, "segment int, bits binary")
     whole = np.zeros(segments * SEGMENT_BYTES, dtype=np.uint8)
     for row in parts.toLocalIterator():
@@ -169,25 +165,23 @@ def score_documents(docs: DataFrame) -> DataFrame:
     total, kinds, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
                                           F.count_if(F.col("n") == 2)).first()
     # Frequencies of counts are few; they say from which count on the words are few enough to hold.
-    most, held, frequent = 0, 2**62, 2**62
+    most, held = 0, 2**62
     for r in words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
         most += r["words"]
         if most > HELD_WORDS:
             break
         held = r["n"]
-        frequent = r["n"] if most <= PAIR_WORDS else frequent
     table = words.where(F.col("n") >= held).toArrow()
     grams = table["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     grams, counts = grams[order], table["n"].to_numpy()[order]
-    pairs = count_ngrams(docs, grams[counts >= frequent])
-    filled = build_filter(words.unionByName(pairs))
-    shared = spark.sparkContext.broadcast((grams, counts, counts >= frequent, filled))
+    filled = build_filter(words.unionByName(count_ngrams(docs, pairs=True)))
+    shared = spark.sparkContext.broadcast((grams, counts, filled))
     discount = once / (once + 2 * twice) if once else 0.5
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_grams, held_counts, in_pairs, bits = shared.value
-        pair_words, task, row = held_grams[in_pairs], TaskContext.get().partitionId() << 40, 0
+        held_grams, held_counts, bits = shared.value
+        task, row = TaskContext.get().partitionId() << 40, 0
         for batch in batches:
             for first, end, data, bounds in slices(batch["text"]):
                 tokens, starts = _with_ends(data, bounds)
@@ -197,7 +191,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 unseen = discount * kinds / (max(total, 1) * (kinds + 1)) if kinds else 1.0
                 single = np.where(n > 0, np.maximum(n - discount, 0) / max(total, 1), 0) + unseen
                 chance = single[which]
-                pair, at = _pairs(tokens, starts, pair_words)
+                pair, at = _pairs(tokens, starts)
                 if len(at):
                     pair_kind, pair_which = np.unique(pair, return_inverse=True)
                     seen = read_counts(bits, pair_kind)[pair_which]

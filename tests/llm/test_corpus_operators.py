@@ -168,6 +168,17 @@ def test_language_model_scores(docs, empty):
     assert lm_scoring.score_documents(empty).count() == 0
 
 
+def test_language_model_learns_pairs_of_equally_frequent_words(spark):
+    held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
+    learned = [i for i in range(4000) if not held(i)]
+    asked = [i for i in range(4000, 4100) if held(i)][:2]
+    a, b = learned[:2]
+    rows = [(i, f"left{i} right{i} " * 5) for i in learned] + [(asked[0], f"left{a} right{a}"), (asked[1], f"left{a} right{b}")]
+    got = {r.doc_id: r for r in lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[asked[0]].base_score == pytest.approx(got[asked[1]].base_score)
+    assert got[asked[0]].score > got[asked[1]].score + 0.3
+
+
 def test_quality_counts(docs, empty):
     got = {r.doc_id: r for r in quality_rules.quality_counts(docs).collect()}
     for i, t in TEXTS.items():
