@@ -329,11 +329,15 @@ def review_term_selection(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- topics, word vectors
 
-def review_topic_mixtures(reviews: DataFrame, k: int = 5, vocab: int = 20000,
-                          top_terms: int = 8) -> DataFrame:
-    """Each review's topic weights and the leading terms of its main topic (LDA)."""
+def review_topic_mixtures(reviews: DataFrame, k: int = 5, top_terms: int = 8) -> DataFrame:
+    """Each review's topic weights and the leading terms of its main topic (LDA).
+
+    Every word counts, also one of a single review, so the model grows with
+    the number of distinct words.
+    """
     docs = review_token_lists(reviews).select("review_id", "tokens")
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab, minDF=2).fit(docs)
+    words = docs.select(F.explode("tokens").alias("word")).distinct().count()
+    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=max(words, 1), minDF=1).fit(docs)
     counted = cv.transform(docs)
     lda = LDA(k=k, maxIter=20, seed=SEED, featuresCol="counts", optimizer="online").fit(counted)
     # k topics of a few terms each: their words are read off the fitted

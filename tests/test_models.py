@@ -117,3 +117,10 @@ def test_sketch_counts_are_exact_for_small_groups(spark):
     lines = lines.union(lines)  # every customer twice
     got = {r.ssstoresk: (r.lines, r.customers_est) for r in approx_customers(lines).collect()}
     assert all(got[s] == (2 * s, s) for s in range(1, 151))
+
+
+def test_topics_weigh_reviews_of_words_found_nowhere_else(spark):
+    rows = [(i, "sturdy kettle boils quickly") for i in range(20)] + [(20, "zither ocarina bassoon")]
+    reviews = spark.createDataFrame(rows, "review_id long, body string")
+    got = {r.review_id: r.topic_weights for r in models.review_topic_mixtures(reviews, k=2).collect()}
+    assert len(got) == 21 and all(abs(sum(w) - 1) < 1e-6 for w in got.values())
