@@ -1,9 +1,11 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-Counts of words and of pairs of neighbours are quantised on a logarithmic scale, and an n-gram of level q is put into one Bloom filter q times, once for
-each level up to its own. A worker reads a count back by asking for level 1, 2
-and so on until the filter says no. The filter grows with the corpus and is
-far smaller than a table of the n-grams.
+Counts of words and of pairs of neighbours are quantised on a logarithmic scale,
+and an n-gram of level q is put into one Bloom filter q times, once for each
+level up to its own. A worker reads a count back by asking for level 1, 2 and so
+on until the filter says no. The filter grows with the corpus and is far smaller
+than a table of the n-grams. Tasks build its segments side by side on shared
+files, from which every worker reads the whole.
 """
 
 from __future__ import annotations
@@ -12,16 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.word_hashes import BASE, chain, hash_words, mix, slices
-from storelens.session import stored
+from storelens.session import fresh_dir, stored
 from storelens.sources.tables import read_table
 
 #: Each level stands for a count so many times the one before.
-RATIO = 1.2
+RATIO = 1.5
 #: Filter bits for each entry, and bits set by it: one probe in 300 of an absent one says yes.
 ENTRY_BITS = 12
 PROBES = 8
@@ -29,13 +33,16 @@ PROBES = 8
 HELD_WORDS = 1_000_000
 #: N-grams that a task adds up before it passes their counts on.
 COUNTED_AT_ONCE = 2_000_000
-#: Parts of the filter that are built by one task each.
+#: Parts of the filter that are built by one task each, and the leading bits that name a place in one.
 SEGMENT_BYTES = 1 << 20
+PLACE_SHIFT = np.uint64(64 - 23)
 #: Words of weight that the single-word estimate has beside a pair's count.
 PAIR_WEIGHT = 20.0
 END = np.uint64(0x5EED0F7E57)
 LEVEL_STEP = 0xD1B54A32D192ED03
 
+_read: dict[str, np.ndarray] = {}
+
 
 def held_out(doc_id: str = "doc_id") -> Column:
     """Rows that the model doesn't learn from: a seventh of them, by their id."""
@@ -83,69 +90,80 @@ def count_ngrams(docs: DataFrame, pairs: bool = False) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def _entries(grams: np.ndarray, level: int) -> np.ndarray:
-    """What stands for grams at a level in the filter."""
-    return mix(grams + np.uint64(level * LEVEL_STEP % 2**64))
+def _segment(grams: np.ndarray, segments: int) -> np.ndarray:
+    """The part of the filter that holds a gram, in the order of the grams."""
+    return (grams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
+
 
+def _probes(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """First probe of grams at a level and the step to the next ones; their leading bits are places in a segment."""
+    first = mix(grams + np.uint64(level * LEVEL_STEP % 2**64))
+    return first, mix(first) | np.uint64(1)
 
-def _bits(entries: np.ndarray, segments: int) -> Iterator[np.ndarray]:
-    """The PROBES bit positions of entries, all in one of the filter's segments."""
-    segment = entries % np.uint64(segments) * np.uint64(8 * SEGMENT_BYTES)
-    step = mix(entries) | np.uint64(1)
-    for i in range(PROBES):
-        yield segment + (mix(entries + np.uint64(i) * step) & np.uint64(8 * SEGMENT_BYTES - 1))
 
+def build_filter(counts: DataFrame) -> tuple[str, int]:
+    """Folder and number of the filter's segments for ``counts(gram, n)``; their number follows that of the entries.
 
-def build_filter(counts: DataFrame) -> np.ndarray:
-    """The filter's bytes for ``counts(gram, n)``; its size follows the number of entries."""
+    Each segment is filled by one task and written to the shared folder.
+    """
+    spark = counts.sparkSession
     level = (F.floor(F.log("n") / float(np.log(RATIO)) + 1e-9) + 1).cast("int")
     levels = stored(counts.select("gram", level.alias("level")), "gram-levels")
     entries = levels.agg(F.sum("level")).first()[0] or 0
     segments = max(1, -(-entries * ENTRY_BITS // (8 * SEGMENT_BYTES)))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = batch["gram"].to_numpy().view(np.uint64)
-            levels = batch["level"].to_numpy()
-            found = [_entries(grams[levels >= j], j) for j in range(1, max(levels, default=0) + 1)]
-            if found:
-                found = np.concatenate(found)
-                segment = found % np.uint64(segments)
-                order = np.argsort(segment, kind="stable")
-                for rows in np.split(order, np.flatnonzero(np.diff(segment[order])) + 1):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(segment[rows[0]])], pa.int32()), pa.array([found[rows].tobytes()], pa.binary())],
-                        ["segment", "bits"])
-
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own: dict[int, np.ndarray] = {}
+        segment, filled = None, np.zeros(SEGMENT_BYTES, dtype=np.uint8)
         for batch in batches:
-            for k, entries in zip(batch["segment"].to_pylist(), batch["bits"].to_pylist()):
-                set_bits = own.setdefault(k, np.zeros(SEGMENT_BYTES, dtype=np.uint8))
-                for at in _bits(np.frombuffer(entries, dtype=np.uint64), segments):
-                    at = at & np.uint64(8 * SEGMENT_BYTES - 1)
-                    np.bitwise_or.at(set_bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-        for k, set_bits in own.items():
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([set_bits.tobytes()], pa.binary())], ["segment", "bits"])
-
-    parts = levels.mapInArrow(place, "segment int, bits binary")
-    parts = parts.repartition(segments, "segment").mapInArrow(fill, "segment int, bits binary")
-    whole = np.zeros(segments * SEGMENT_BYTES, dtype=np.uint8)
-    for row in parts.toLocalIterator():
-        whole[row["segment"] * SEGMENT_BYTES:(row["segment"] + 1) * SEGMENT_BYTES] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return whole
+            grams, levels = batch["gram"].to_numpy().view(np.uint64), batch["level"].to_numpy()
+            for level in range(1, max(levels, default=0) + 1):
+                at, step = _probes(grams[levels >= level], level)
+                for _ in range(PROBES):
+                    bit = at >> PLACE_SHIFT
+                    np.bitwise_or.at(filled, bit >> np.uint64(3), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
+                    at = at + step
+            if len(grams):
+                segment = int(_segment(grams[:1], segments)[0])
+        if segment is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([filled.tobytes()], pa.binary())],
+                                             ["segment", "bits"])
+
+    segment = F.shiftright(F.shiftrightunsigned("gram", 32) * segments, 32).cast("int")
+    path = f"{fresh_dir(spark, 'gram-filter')}/segments"
+    levels.repartitionById(segments, segment).mapInArrow(fill, "segment int, bits binary").write.parquet(path)
+    return path, segments
+
+
+def read_filter(path: str, segments: int) -> np.ndarray:
+    """The whole filter from its shared files; a worker keeps the last one it read."""
+    if path not in _read:
+        _read.clear()
+        whole = np.zeros(segments * SEGMENT_BYTES, dtype=np.uint8)
+        files, folder = FileSystem.from_uri(path)
+        for info in files.get_file_info(FileSelector(folder)):
+            if info.base_name.endswith(".parquet"):
+                for batch in pq.ParquetFile(files.open_input_file(info.path)).iter_batches(16):
+                    for k, bits in zip(batch["segment"].to_pylist(), batch["bits"]):
+                        whole[k * SEGMENT_BYTES:(k + 1) * SEGMENT_BYTES] = np.frombuffer(bits.as_buffer(), dtype=np.uint8)
+        _read[path] = whole
+    return _read[path]
 
 
 def read_counts(filled: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The count that the filter holds for each gram, 0 if none: the middle of its level."""
+    """The count that the filter holds for each gram, 0 if none: the middle of its level.
+
+    Sorted grams are read fastest, as neighbours lie in the same segment.
+    """
     levels = np.zeros(len(grams), dtype=np.int64)
+    start = _segment(grams, len(filled) // SEGMENT_BYTES) * np.uint64(SEGMENT_BYTES)
     asked, level = np.arange(len(grams)), 0
     while len(asked):
         level += 1
-        hit = np.ones(len(asked), dtype=bool)
-        for at in _bits(_entries(grams[asked], level), len(filled) // SEGMENT_BYTES):
-            hit &= (filled[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        asked = asked[hit]
+        at, step = _probes(grams[asked], level)
+        for _ in range(PROBES):
+            bit = at >> PLACE_SHIFT
+            hit = (filled[start[asked] + (bit >> np.uint64(3))] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            asked, at, step = asked[hit], (at + step)[hit], step[hit]
         levels[asked] = level
     low = np.ceil(RATIO ** (levels - 1.0) - 1e-6)
     high = np.maximum(low, np.ceil(RATIO ** levels - 1e-6) - 1)
@@ -175,12 +193,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     grams = table["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     grams, counts = grams[order], table["n"].to_numpy()[order]
-    filled = build_filter(words.unionByName(count_ngrams(docs, pairs=True)))
-    shared = spark.sparkContext.broadcast((grams, counts, filled))
+    path, segments = build_filter(words.unionByName(count_ngrams(docs, pairs=True)))
+    shared = spark.sparkContext.broadcast((grams, counts))
     discount = once / (once + 2 * twice) if once else 0.5
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_grams, held_counts, bits = shared.value
+        (held_grams, held_counts), bits = shared.value, read_filter(path, segments)
         task, row = TaskContext.get().partitionId() << 40, 0
         for batch in batches:
             for first, end, data, bounds in slices(batch["text"]):

@@ -73,13 +73,12 @@ class WordEncoder:
         Those need no normalising and no pattern to split them, so the
         vocabulary's merges apply at once. Other words give None.
         """
-        letters = word.removeprefix(" ") if self.keeps_spaces else word
-        if letters[-1:] in (".", ",") and len(letters) > 1:
-            stem = self.known.get(word[:-1]) or self._plain(word[:-1])
-            return stem and stem + self._merged(word[-1])
+        end = word[-1] if word[-1:] in (".", ",") else ""
+        stem = word.removesuffix(end)
+        letters = stem.removeprefix(" ") if self.keeps_spaces else stem
         if not letters.isalpha() or max(letters) > "\u024f" or not (self.keeps_spaces or letters.islower()):
             return None
-        return self._merged(word)
+        return (self.known.get(stem) or self._merged(stem)) + (self._merged(end) if end else b"")
 
     def _merged(self, piece: str) -> bytes:
         if not piece.isascii() or self.keeps_spaces:

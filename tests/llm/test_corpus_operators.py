@@ -7,11 +7,12 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from storelens.llm import (
-    exact_dedup, license_scan, lm_scoring, mixing, near_dedup, packing, quality_rules, sharding, token_counts, warc,
+    exact_dedup, license_scan, lm_scoring, mixing, near_dedup, packing, quality_rules, sharding, token_counts, warc, word_tokens,
 )
 
 SCHEMA = "doc_id long, text string, lang string, size int, hash string, value string"
@@ -237,3 +238,27 @@ def test_mixing_keeps_clean_texts_whatever_the_toxic_share(spark, bad, least, mo
     taken = mixing.mix(df, df.select("doc_id", "domain"), {"clean": 0.99, "toxic": 0.01}, most=1.0, whole=0.5)
     n = Counter(r.domain for r in taken.collect())
     assert n["clean"] == 2000 - bad and least <= n["toxic"] <= most
+
+
+@pytest.mark.parametrize("name, keeps_spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_remembered_words_give_the_tokenizers_ids(name, keeps_spaces):
+    # Marks, digits, foreign letters and odd spaces, put together at random for the test.
+    bits = ["(foo)", "foo", "no", '"no"', "....", ",", "it's", "12", "3.14", "É", "naïve", "Hello", "HELLO", " ", "\n\n", "\t", " ",
+            "　", "--", "e.g.", "x_y", "中文", "ß", "<|endoftext|>", "!", "we'll", "“q”", "\r", "\x0b", "\x1c", "ﬁ", "İ", "ſ"]
+    _, own = tokenizer(name)
+    encoder, rng = word_tokens.WordEncoder(own, keeps_spaces), np.random.default_rng(4)
+    for _ in range(100):
+        texts = ["".join(bits[i] + ["", " ", " ", " ", ",", "."][j] for i, j in zip(rng.integers(0, len(bits), n), rng.integers(0, 6, n)))
+                 for n in rng.integers(0, 14, 200)]
+        ids, ends = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [own.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_filter_gives_counts_back(spark):
+    rows = [(int(g), int(n)) for g, n in zip(np.random.default_rng(1).integers(-2**63, 2**63, 60_000), np.arange(60_000) % 97 + 1)]
+    path, segments = lm_scoring.build_filter(spark.createDataFrame(rows, "gram long, n long"))
+    held = lm_scoring.read_filter(path, segments)
+    grams, n = np.array([g for g, _ in rows]).view(np.uint64), np.array([n for _, n in rows])
+    got = lm_scoring.read_counts(held, grams)
+    assert (got > n / lm_scoring.RATIO - 1).all() and (got < n * lm_scoring.RATIO + 1).mean() > 0.99
+    assert (lm_scoring.read_counts(held, lm_scoring.mix(grams)) > 0).mean() < 0.01
