@@ -26,16 +26,15 @@ from storelens.sources.tables import read_table
 
 #: Each level stands for a count so many times the one before.
 RATIO = 1.5
-#: Filter bits for each entry, and bits set by it: one probe in 300 of an absent one says yes.
-ENTRY_BITS = 12
-PROBES = 8
+#: Filter bits for each entry, and bits set by it, all in one 64-bit word: about one absent entry in 150 seems present.
+ENTRY_BITS = 16
+PROBES = 4
 #: Exact counts of the most frequent words, up to so many, are held by every worker; the rest are joined.
 HELD_WORDS = 1_000_000
 #: N-grams that a task adds up before it passes their counts on.
 COUNTED_AT_ONCE = 2_000_000
-#: Parts of the filter that are built by one task each, and the leading bits that name a place in one.
-SEGMENT_BYTES = 1 << 20
-PLACE_SHIFT = np.uint64(64 - 23)
+#: 64-bit words in a part of the filter, which one task fills.
+SEGMENT_WORDS = 1 << 17
 #: Words of weight that the single-word estimate has beside a pair's count.
 PAIR_WEIGHT = 20.0
 END = np.uint64(0x5EED0F7E57)
@@ -96,9 +95,12 @@ def _segment(grams: np.ndarray, segments: int) -> np.ndarray:
 
 
 def _probes(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """First probe of grams at a level and the step to the next ones; their leading bits are places in a segment."""
-    first = mix(grams + np.uint64(level * LEVEL_STEP % 2**64))
-    return first, mix(first) | np.uint64(1)
+    """Where grams stand at a level: a 64-bit word of their segment, and the bits they set there."""
+    h = mix(grams + np.uint64(level * LEVEL_STEP % 2**64))
+    bits = np.uint64(1) << (h & np.uint64(63))
+    for i in range(1, PROBES):
+        bits |= np.uint64(1) << (h >> np.uint64(6 * i) & np.uint64(63))
+    return h >> np.uint64(64 - 17), bits
 
 
 def build_filter(counts: DataFrame) -> tuple[str, int]:
@@ -110,18 +112,14 @@ def build_filter(counts: DataFrame) -> tuple[str, int]:
     level = (F.floor(F.log("n") / float(np.log(RATIO)) + 1e-9) + 1).cast("int")
     levels = stored(counts.select("gram", level.alias("level")), "gram-levels")
     entries = levels.agg(F.sum("level")).first()[0] or 0
-    segments = max(1, -(-entries * ENTRY_BITS // (8 * SEGMENT_BYTES)))
+    segments = max(1, -(-entries * ENTRY_BITS // (64 * SEGMENT_WORDS)))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment, filled = None, np.zeros(SEGMENT_BYTES, dtype=np.uint8)
+        segment, filled = None, np.zeros(SEGMENT_WORDS, dtype=np.uint64)
         for batch in batches:
             grams, levels = batch["gram"].to_numpy().view(np.uint64), batch["level"].to_numpy()
             for level in range(1, max(levels, default=0) + 1):
-                at, step = _probes(grams[levels >= level], level)
-                for _ in range(PROBES):
-                    bit = at >> PLACE_SHIFT
-                    np.bitwise_or.at(filled, bit >> np.uint64(3), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
-                    at = at + step
+                np.bitwise_or.at(filled, *_probes(grams[levels >= level], level))
             if len(grams):
                 segment = int(_segment(grams[:1], segments)[0])
         if segment is not None:
@@ -138,13 +136,13 @@ def read_filter(path: str, segments: int) -> np.ndarray:
     """The whole filter from its shared files; a worker keeps the last one it read."""
     if path not in _read:
         _read.clear()
-        whole = np.zeros(segments * SEGMENT_BYTES, dtype=np.uint8)
+        whole = np.zeros(segments * SEGMENT_WORDS, dtype=np.uint64)
         files, folder = FileSystem.from_uri(path)
         for info in files.get_file_info(FileSelector(folder)):
             if info.base_name.endswith(".parquet"):
                 for batch in pq.ParquetFile(files.open_input_file(info.path)).iter_batches(16):
                     for k, bits in zip(batch["segment"].to_pylist(), batch["bits"]):
-                        whole[k * SEGMENT_BYTES:(k + 1) * SEGMENT_BYTES] = np.frombuffer(bits.as_buffer(), dtype=np.uint8)
+                        whole[k * SEGMENT_WORDS:(k + 1) * SEGMENT_WORDS] = np.frombuffer(bits.as_buffer(), dtype=np.uint64)
         _read[path] = whole
     return _read[path]
 
@@ -155,15 +153,13 @@ def read_counts(filled: np.ndarray, grams: np.ndarray) -> np.ndarray:
     Sorted grams are read fastest, as neighbours lie in the same segment.
     """
     levels = np.zeros(len(grams), dtype=np.int64)
-    start = _segment(grams, len(filled) // SEGMENT_BYTES) * np.uint64(SEGMENT_BYTES)
+    start = _segment(grams, len(filled) // SEGMENT_WORDS) * np.uint64(SEGMENT_WORDS)
     asked, level = np.arange(len(grams)), 0
     while len(asked):
         level += 1
-        at, step = _probes(grams[asked], level)
-        for _ in range(PROBES):
-            bit = at >> PLACE_SHIFT
-            hit = (filled[start[asked] + (bit >> np.uint64(3))] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            asked, at, step = asked[hit], (at + step)[hit], step[hit]
+        at, bits = _probes(grams, level)
+        hit = filled[start + at] & bits == bits
+        asked, grams, start = asked[hit], grams[hit], start[hit]
         levels[asked] = level
     low = np.ceil(RATIO ** (levels - 1.0) - 1e-6)
     high = np.maximum(low, np.ceil(RATIO ** levels - 1e-6) - 1)
