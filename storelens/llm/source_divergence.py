@@ -29,7 +29,7 @@ ADDED = 2
 #: Shares are whole numbers out of so many.
 SCALE_STEPS = (1000, 1000, 1000)
 #: Counts (sources times terms) whose trees one task builds at once.
-CELLS = 1 << 20
+CELLS = 1 << 16
 #: Different terms that a task adds up before it passes their counts on.
 COUNTED_AT_ONCE = 500_000
 
