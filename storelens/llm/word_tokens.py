@@ -23,6 +23,8 @@ REMEMBERED_WORDS = 600_000
 _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: b for b in _printable} | {
     b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _printable)}
+#: Marks that both kinds of vocabulary keep together when they follow a word.
+MARKS = ".,;:!?$%&*#)"
 _lone_space = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -68,17 +70,26 @@ class WordEncoder:
             pc.if_else(pa.array(first), "", " "), words, ""), bounds
 
     def _plain(self, word: str) -> bytes | None:
-        """Ids of Latin letters and perhaps a final stop or comma, which are tokens of their own.
+        """Ids of Latin letters and perhaps marks after them, which are a piece of their own.
 
         Those need no normalising and no pattern to split them, so the
         vocabulary's merges apply at once. Other words give None.
         """
-        end = word[-1] if word[-1:] in (".", ",") else ""
-        stem = word.removesuffix(end)
+        stem = word.rstrip(MARKS)
         letters = stem.removeprefix(" ") if self.keeps_spaces else stem
-        if not letters.isalpha() or max(letters) > "\u024f" or not (self.keeps_spaces or letters.islower()):
+        if not letters.isalpha() or max(letters) > "\u024f":
             return None
-        return (self.known.get(stem) or self._merged(stem)) + (self._merged(end) if end else b"")
+        if not self.keeps_spaces and not letters.islower():
+            if "\u0130" in letters:  # its lower case is two characters
+                return None
+            stem, word = stem.lower(), word.lower()
+        ids = self.known.get(stem) or self._merged(stem)
+        if stem == word:
+            return ids
+        marks = word[len(stem):]
+        if marks not in self.known:
+            self.known[marks] = self._merged(marks)
+        return ids + self.known[marks]
 
     def _merged(self, piece: str) -> bytes:
         if not piece.isascii() or self.keeps_spaces:
