@@ -106,25 +106,37 @@ def _numbered(ids: DataFrame, name: str) -> DataFrame:
     return ids.distinct().withColumn("group", group).select("id", (nth * 1024 + F.col("group")).cast("int").alias(name))
 
 
-def recommend_items(reviews: DataFrame, top_n: int = 5, rank: int = 8) -> DataFrame:
-    """Top-n items for each member from a factorisation of their review ratings.
+class RatingModel:
+    """A factorisation of members' ratings of items, with their own 64-bit ids.
 
     The factorisation takes 32-bit ids, so members and items are numbered
     first and get their own ids back at the end.
     """
-    rated = reviews.filter("rating is not null and item_sk is not null and member_sk is not null")
-    users = stored(_numbered(rated.select(F.col("member_sk").alias("id")), "user"), "rated-members")
-    items = stored(_numbered(rated.select(F.col("item_sk").alias("id")), "item"), "rated-items")
-    ratings = rated.join(users, rated["member_sk"] == users["id"]).drop("id").join(
-        items, rated["item_sk"] == items["id"]).select("user", "item", F.col("rating").cast("float").alias("rating"))
-    model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="user", itemCol="item",
-                ratingCol="rating", coldStartStrategy="drop", seed=SEED,
-                nonnegative=True).fit(ratings)
-    recs = model.recommendForAllUsers(top_n)
-    recs = recs.join(users.withColumnRenamed("id", "member_sk"), "user").select(
-        "member_sk", F.posexplode("recommendations").alias("pos", "r"))
-    return recs.withColumn("item", F.col("r.item")).join(items.withColumnRenamed("id", "item_sk"), "item").select(
-        "member_sk", (F.col("pos") + 1).alias("rank"), "item_sk", F.col("r.rating").alias("score"))
+
+    def __init__(self, reviews: DataFrame, rank: int):
+        rated = reviews.filter("rating is not null and item_sk is not null and member_sk is not null")
+        self.users = stored(_numbered(rated.select(F.col("member_sk").alias("id")), "user"), "rated-members")
+        self.items = stored(_numbered(rated.select(F.col("item_sk").alias("id")), "item"), "rated-items")
+        ratings = rated.join(self.users, rated["member_sk"] == self.users["id"]).drop("id").join(
+            self.items, rated["item_sk"] == self.items["id"]).select("user", "item", F.col("rating").cast("float").alias("rating"))
+        self.model = ALS(rank=rank, maxIter=10, regParam=0.1, userCol="user", itemCol="item", ratingCol="rating",
+                         coldStartStrategy="drop", seed=SEED, nonnegative=True).fit(ratings)
+
+    def top_items(self, n: int, members: DataFrame | None = None) -> DataFrame:
+        """``member_sk, rank, item_sk, score``: the n items with the highest predicted rating, for all or some members."""
+        if members is None:
+            recs = self.model.recommendForAllUsers(n)
+        else:
+            recs = self.model.recommendForUserSubset(self.users.join(members, F.col("id") == F.col("member_sk"), "left_semi"), n)
+        recs = recs.join(self.users.withColumnRenamed("id", "member_sk"), "user").select(
+            "member_sk", F.posexplode("recommendations").alias("pos", "r"))
+        return recs.withColumn("item", F.col("r.item")).join(self.items.withColumnRenamed("id", "item_sk"), "item").select(
+            "member_sk", (F.col("pos") + 1).alias("rank"), "item_sk", F.col("r.rating").alias("score"))
+
+
+def recommend_items(reviews: DataFrame, top_n: int = 5, rank: int = 8) -> DataFrame:
+    """Top-n items for each member from a factorisation of their review ratings."""
+    return RatingModel(reviews, rank).top_items(top_n)
 
 
 def item_recommendations(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.text import name_key
 from storelens.operators.joins import broadcast_if_small
-from storelens.sources.feed import split_accepted
+from storelens.sources.feed import parse_lines, split_accepted
 from storelens.sources.tables import (
     SALES_COLUMNS, SALES_ID_COLUMNS, SALES_QUANTITY_COLUMN, read_table,
 )
@@ -219,6 +219,12 @@ def store_month_grid(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bag difference
 
+def sales_on_tickets_of(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """The sale rows whose ticket number occurs among raw lines; only they can equal one of the lines."""
+    tickets = parse_lines(lines).select(F.col("ssticketnumber").alias("_ticket")).distinct()
+    return sales.join(broadcast_if_small(tickets), F.col("ssticketnumber").eqNullSafe(F.col("_ticket")), "left_semi")
+
+
 def feed_rows_missing(feed: DataFrame, sales: DataFrame) -> DataFrame:
     """Accepted feed rows not present in the sales table, as a bag difference.
 
@@ -226,13 +232,27 @@ def feed_rows_missing(feed: DataFrame, sales: DataFrame) -> DataFrame:
     compare equal) and replicates the surplus, all as ordinary aggregation.
     """
     accepted, _ = split_accepted(feed)
-    return accepted.select(*SALES_COLUMNS).exceptAll(sales.select(*SALES_COLUMNS))
+    return accepted.select(*SALES_COLUMNS).exceptAll(sales_on_tickets_of(sales, feed).select(*SALES_COLUMNS))
 
 
 def feed_not_in_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return feed_rows_missing(_t(spark, root, "sales_feed"), _t(spark, root, "store_sales"))
 
 
+def lines_already_loaded(lines: DataFrame, sales: DataFrame) -> DataFrame:
+    """Accepted delivered rows that the sales table already holds, as a bag intersection.
+
+    A row that was delivered f times and is held w times comes out min(f, w)
+    times. Nulls compare equal.
+    """
+    accepted, _ = split_accepted(lines)
+    return accepted.select(*SALES_COLUMNS).intersectAll(sales_on_tickets_of(sales, lines).select(*SALES_COLUMNS))
+
+
+def delivery_lines_already_loaded(spark: SparkSession, root: str) -> DataFrame:
+    return lines_already_loaded(_t(spark, root, "delivery_sales"), _t(spark, root, "store_sales"))
+
+
 # ---------------------------------------------------------------- names
 
 def name_variants(store: DataFrame) -> DataFrame:

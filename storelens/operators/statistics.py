@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.joins import broadcast_if_small
+from storelens.operators.ordering import with_running_totals
 from storelens.sources.tables import read_table
 
 # ---------------------------------------------------------------- scaling
@@ -320,3 +321,34 @@ def explained_variance(embeddings: DataFrame, column: str = "embedding",
 
 def embedding_pca(spark: SparkSession, root: str) -> DataFrame:
     return explained_variance(read_table(spark, root, "embeddings"))
+
+
+# ---------------------------------------------------------------- equal distributions
+
+def kolmogorov_tail(z: float) -> float:
+    """Limiting probability that the scaled largest gap of two equal distributions exceeds ``z``."""
+    if z < 1:  # the same function as a series that is short for small z
+        terms = (math.exp(-((2 * k - 1) * math.pi / z) ** 2 / 8) for k in range(1, 10)) if z else ()
+        return 1 - math.sqrt(2 * math.pi) / z * sum(terms) if z else 1.0
+    return 2 * sum((-1) ** (k - 1) * math.exp(-2 * (k * z) ** 2) for k in range(1, 20))
+
+
+def distribution_test(views: DataFrame) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test of dwell times between arms A and B.
+
+    Equal times are counted together first; the shares up to each time are
+    running totals over ranges of times, so no task holds all of them.
+    """
+    times = views.where("variant in ('A', 'B') and dwell_ms is not null and not isnan(dwell_ms)").groupBy("dwell_ms").agg(
+        F.count_if(F.col("variant") == "A").alias("a"), F.count_if(F.col("variant") == "B").alias("b"))
+    shares = with_running_totals(times, ["dwell_ms"], {"up_a": "a", "up_b": "b"})
+    n = shares.agg(F.coalesce(F.sum("a"), F.lit(0)).alias("n_a"), F.coalesce(F.sum("b"), F.lit(0)).alias("n_b"))  # one row
+    gap = F.max(F.abs(F.try_divide("up_a", "n_a") - F.try_divide("up_b", "n_b")))
+    gap = shares.crossJoin(n).agg(gap.alias("gap")).first()["gap"]
+    n_a, n_b = n.first()
+    p = None if gap is None else kolmogorov_tail(gap * math.sqrt(n_a * n_b / (n_a + n_b)))
+    return views.sparkSession.createDataFrame([(n_a, n_b, gap, p)], "n_a bigint, n_b bigint, statistic double, p_value double")
+
+
+def dwell_distribution_test(spark: SparkSession, root: str) -> DataFrame:
+    return distribution_test(read_table(spark, root, "page_views"))

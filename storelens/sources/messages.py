@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.avro import decode_body, encode_record
+from storelens.session import fresh_dir
 from storelens.sources.tables import read_table
 
 TOPIC = "result"
@@ -87,20 +88,31 @@ def message_decode(spark: SparkSession, root: str) -> DataFrame:
     return decode_messages(read_table(spark, root, "report_messages"))
 
 
+def divert_rejects(records: DataFrame, good_path: str, rejects_path: str) -> DataFrame:
+    """Write decoded records to one table and rejected ones to another, replacing both; return the rejects."""
+    judged = judge_records(distinct_records(records))
+    typed_rows(judged).write.mode("overwrite").parquet(good_path)
+    rejects = reject_rows(judged)
+    rejects.write.mode("overwrite").parquet(rejects_path)
+    return records.sparkSession.read.schema(rejects.schema).parquet(rejects_path)
+
+
 def message_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Landed records that cannot be decoded, once per offset, with the reason."""
-    return reject_rows(judge_records(distinct_records(
-        read_table(spark, root, "report_messages"))))
+    """Landed records that cannot be decoded, once per offset, with the reason; the others go on to their own table."""
+    base = fresh_dir(spark, "message_rejects")
+    return divert_rejects(read_table(spark, root, "report_messages"), f"{base}/decoded", f"{base}/rejects")
 
 
-def audit(records: DataFrame) -> DataFrame:
-    """Per topic partition: records, distinct offsets, offset range, redeliveries, rejects.
+def write_audit_log(records: DataFrame, path: str) -> DataFrame:
+    """Log every landed record with its topic, partition, offset and reject reason at ``path``; return the log."""
+    log = judge_records(records.select(*RECORD_ID, "key", "value")).select(*RECORD_ID, "reason")
+    log.write.mode("overwrite").parquet(path)
+    return records.sparkSession.read.schema(log.schema).parquet(path)
 
-    One pass over the raw records: validity is a property of the record, so
-    the distinct rejected offsets are counted alongside the other figures.
-    """
-    judged = judge_records(records.select(*RECORD_ID, "key", "value"))
-    return judged.groupBy("topic", "kafka_partition").agg(
+
+def audit(log: DataFrame) -> DataFrame:
+    """Per topic partition of an audit log: records, distinct offsets, offset range, redeliveries, rejects."""
+    return log.groupBy("topic", "kafka_partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("kafka_offset").alias("offsets"),
         F.min("kafka_offset").alias("first_offset"),
@@ -112,4 +124,6 @@ def audit(records: DataFrame) -> DataFrame:
 
 
 def message_audit(spark: SparkSession, root: str) -> DataFrame:
-    return audit(read_table(spark, root, "report_messages"))
+    """Log all landed records and sum the log up per partition."""
+    log = write_audit_log(read_table(spark, root, "report_messages"), f"{fresh_dir(spark, 'message_audit')}/log")
+    return audit(log)
