@@ -88,7 +88,7 @@ def build_index(docs: DataFrame, keys: DataFrame, path: str) -> DataFrame:
         "entry", F.shiftrightunsigned(F.shiftrightunsigned("hash", 64 - MAX_DEPTH), spread.bit_length() - 1).cast("int"))
     texts = texts.join(F.broadcast(entries), "entry").select(
         "bucket", "hash", "body", "keep_id", F.lit(1).cast("long").alias("copies"))
-    owned = texts.mapInArrow(_merge_copies, texts.schema).repartition(max(directory) + 1, "bucket")
+    owned = texts.mapInArrow(_merge_copies, texts.schema).repartitionById(max(directory) + 1, "bucket")
     chains = owned.groupBy("bucket", "hash", "body").agg(
         F.max("keep_id").alias("keep_id"), F.sum("copies").alias("copies"))
     chains = chains.withColumn("text_sha256", F.sha2("body", 256))

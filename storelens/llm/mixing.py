@@ -9,6 +9,8 @@ over a small table of distinct probabilities, whatever the corpus' size.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -22,9 +24,8 @@ from storelens.sources.tables import read_table
 #: Labelled documents, at most about so many, that the classifier learns from.
 TRAINING_ROWS = 20_000
 FEATURES = 1 << 15
-#: Probabilities are rounded to this fraction; three domains have 20,301 such mixtures.
+#: Documents whose probabilities agree to this fraction share a rate; three domains have 20,301 such groups.
 GRID = 200
-STEPS = 60
 TARGETS = {"clean": 0.94, "poor": 0.05, "toxic": 0.01}
 
 
@@ -76,17 +77,19 @@ def _dot(a: Column, weights: list[float]) -> Column:
 def fit_rates(mixtures: DataFrame, targets: list[float], most: float) -> DataFrame:
     """``mixtures(chances, tokens)`` with a ``rate``, at least 0, for each row.
 
-    ``targets`` are shares. The total is the largest that no domain with a
-    target must be repeated for. From a rate of 1, each step moves every rate
-    against the gap of the domains it belongs to, and back into 0 to ``most``.
+    ``targets`` are shares of a total in which the domain with the largest
+    target keeps its tokens; one too scarce even at ``most`` stays below its
+    share and takes nothing from the others. From a rate of 1, each step moves
+    every rate against the gap of the domains it belongs to, and back into 0 to
+    ``most``, until the gaps close or stay as they are.
     """
     names = range(len(targets))
     mass = mixtures.agg(*[F.coalesce(F.sum(F.col("chances")[i] * F.col("tokens")), F.lit(0.0)) for i in names]).first()
     share = sum(targets) or 1.0
-    total = min((m / (t / share) for m, t in zip(mass, targets) if t > 0 and m > 0), default=0.0)
+    total = max(((t, m / (t / share)) for m, t in zip(mass, targets) if t > 0 and m > 0), default=(0, 0.0))[1]
     rates = stored(mixtures.withColumn("rate", F.lit(1.0)), "mixing-rates")
     last = None
-    for step in range(STEPS):
+    for step in count():
         now = rates.agg(*[F.coalesce(F.sum(F.col("chances")[i] * F.col("tokens") * F.col("rate")), F.lit(0.0)) for i in names]).first()
         gaps = [(a - total * t / share) / m if m else 0.0 for a, t, m in zip(now, targets, mass)]
         if max(map(abs, gaps)) < 1e-3 or last and max(abs(a - b) for a, b in zip(gaps, last)) < 1e-5:
@@ -109,11 +112,12 @@ def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float]
     """
     names = list(targets)
     found = domain_chances(docs.select("doc_id", "text"), domains, names)
-    found = found.withColumn("chances", F.transform("chances", lambda p: F.round(p * GRID) / GRID))
     key = F.concat_ws(" ", F.transform("chances", lambda p: F.round(p * GRID).cast("string")))
     found = stored(found.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "words", "chances",
                                 key.alias("mixture")), "domain-chances")
-    mixtures = found.groupBy("mixture").agg(F.first("chances").alias("chances"), F.sum("words").cast("double").alias("tokens"))
+    # The exact expected tokens of a group, however its key was rounded.
+    expected = [F.sum(F.col("chances")[i] * F.col("words")) / F.greatest(F.sum("words"), F.lit(1)) for i in range(len(names))]
+    mixtures = found.groupBy("mixture").agg(F.array(*expected).alias("chances"), F.sum("words").cast("double").alias("tokens"))
     rates = fit_rates(mixtures, [targets[n] for n in names], most).select("mixture", "rate")
     # GRID bounds the number of mixtures.
     return found.join(F.broadcast(rates), "mixture").drop("mixture")
@@ -139,32 +143,27 @@ def _cut(rows: DataFrame, amount: float) -> int:
 def whole_times(docs: DataFrame, domains: DataFrame, targets: dict[str, float], most: float) -> DataFrame:
     """``doc_id, text_hash, times`` for each row of ``docs``: how often to take it, without chance.
 
-    The first domain with a target sets the total, so its documents are taken
-    once. Those of another domain are taken as often as its target asks for,
-    at most ``most`` times; a domain too scarce for that stays below its
-    target. Where this isn't a whole number, the documents that most probably
-    belong to the domain are the first to be taken once less, until the domain
-    is within its target; equally probable ones share their fate.
+    The fitted rates say how much of each domain to take. Where that isn't a
+    whole number of times, the documents that most probably belong to the
+    domain are the first to be taken once less, until the domain is within its
+    amount; equally probable ones share their fate. Documents of the domain
+    with the largest target are taken once.
     """
     names = list(targets)
     own = F.array_position("chances", F.array_max("chances")).cast("int") - 1
-    found = domain_chances(docs.select("doc_id", "text"), domains, names).select(
-        "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "words", "chances")
-    found = stored(found.withColumn("own", own), "domain-chances")
+    found = mixing_rates(docs, domains, targets, most).withColumn("own", own)
     mass = [F.col("chances")[i] * F.col("words") for i in range(len(names))]
-    sums = found.agg(*[F.coalesce(F.sum(m), F.lit(0.0)) for m in mass],
-                     *[F.coalesce(F.sum(F.when(F.col("own") == i, m)), F.lit(0.0)) for i, m in enumerate(mass)]).first()
-    everywhere, inside = sums[:len(names)], sums[len(names):]
-    main = next((i for i, n in enumerate(names) if targets[n] > 0), 0)
+    sums = found.agg(*[F.coalesce(F.sum(F.when(F.col("own") == i, m * rate)), F.lit(0.0))
+                       for rate in (F.lit(1), F.col("rate")) for i, m in enumerate(mass)]).first()
+    inside, taken = sums[:len(names)], sums[len(names):]
+    main = max(range(len(names)), key=lambda i: targets[names[i]])
     chance = F.element_at("chances", F.col("own") + 1)
     found = found.withColumn("key", F.floor(chance * float((1 << 48) - 1)).cast("long"))
     times = F.lit(1)
-    for i, name in enumerate(names):
+    for i in range(len(names)):
         if i == main or not inside[i]:
             continue
-        # Documents of other domains hold a part of this one too.
-        wanted = everywhere[main] * targets[name] / (targets[names[main]] or 1.0) - (everywhere[i] - inside[i])
-        rate = min(max(wanted / inside[i], 0.0), most)
+        rate = taken[i] / inside[i]
         again = F.lit(int(rate))
         if rate % 1:
             rows = found.where(F.col("own") == i).select("key", mass[i].alias("mass"))

@@ -61,6 +61,17 @@ def rebalance(sizes: dict[int, int], shards: int, old: dict[int, int] | None = N
     return {slot: s for s, own in held.items() for _, slot in own}
 
 
+def read_map(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
+    """The latest version of the slot map below ``path``, and which shard holds each slot; version 0 is empty."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    version = max((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), default=0)
+    if not version:
+        return 0, {}
+    return version, {r["slot"]: r["shard"] for r in spark.read.parquet(f"{path}/version={version}").collect()}
+
+
 def store_map(spark: SparkSession, path: str, version: int, slots: dict[int, int]) -> DataFrame:
     """Write one version of the slot map below ``path`` and read it back."""
     spark.createDataFrame(sorted(slots.items()), "slot int, shard int").coalesce(1) \
@@ -76,9 +87,12 @@ def slot_records(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
         .withColumn("slot", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(slots)).cast("int"))
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
+def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """Every row of ``docs(doc_id, text, ...)`` with its shard and its place there.
 
+    ``map_path`` holds the versions of the slot map. The latest one is edited
+    for the present sizes, so that few slots move, and stored as the next; it
+    lists all slots, empty ones too. Without a path the map begins anew.
     Columns: doc_id, size, text_crc32, slot, shard, place (from 0 without
     gaps in each shard). Rows that repeat both doc_id and text share a slot.
     An empty table gives no rows.
@@ -87,8 +101,9 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS) ->
     records = stored(slot_records(docs, slots), "slot-records")
     sums = {r["slot"]: (r["size"], r["n"]) for r in
             records.groupBy("slot").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
-    path = fresh_dir(spark, "slot-map")
-    chosen = store_map(spark, path, 1, rebalance({k: v[0] for k, v in sums.items()}, shards))
+    path = map_path or fresh_dir(spark, "slot-map")
+    version, old = read_map(spark, path)
+    chosen = store_map(spark, path, version + 1, rebalance({k: sums.get(k, (0,))[0] for k in range(slots)}, shards, old))
     rows = spark.createDataFrame([(k, v[1]) for k, v in sums.items()], "slot int, n long")
     before = Window.partitionBy("shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     places = chosen.join(rows, "slot").select(

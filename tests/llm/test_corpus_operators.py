@@ -11,6 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+
 from storelens.llm import (
     exact_dedup, license_scan, lm_scoring, mixing, near_dedup, packing, quality_rules, sharding, token_counts, warc, word_tokens,
 )
@@ -122,6 +124,20 @@ def test_rebalancing_for_one_more_shard_moves_few_slots():
     assert sum(old[s] != new[s] for s in sizes) < 130
 
 
+def test_a_kept_slot_map_is_edited(spark, tmp_path):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"))
+    path = f"file://{tmp_path}/map"
+
+    def shards(rows, n):
+        return {r.doc_id: r.shard for r in sharding.shard_by_bytes(rows, n, slots=512, map_path=path).collect()}
+
+    first, more, grown = shards(docs.limit(5000), 7), shards(docs, 7), shards(docs, 8)
+    version, held = sharding.read_map(spark, path)
+    assert version == 3 and sorted(held) == list(range(512))
+    assert sum(first[i] != more[i] for i in first) < 0.1 * len(first)
+    assert sum(more[i] != grown[i] for i in more) < 0.25 * len(more)
+
+
 def test_licenses(docs, empty):
     got = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     assert (got[13].base_labels, got[13].labels, got[13].score, got[13].first_word) == ("mit", "mit", 1.0, 3)
@@ -262,3 +278,42 @@ def test_filter_gives_counts_back(spark):
     got = lm_scoring.read_counts(held, grams)
     assert (got > n / lm_scoring.RATIO - 1).all() and (got < n * lm_scoring.RATIO + 1).mean() > 0.99
     assert (lm_scoring.read_counts(held, lm_scoring.mix(grams)) > 0).mean() < 0.01
+
+
+def test_mixing_rates_match_the_targets(spark):
+    # Made-up texts of three kinds; some words are shared, so that the classifier isn't always sure.
+    kinds = {"clean": "fine good calm kind warm clear", "poor": "dull flat vague thin good calm", "toxic": "awful vile nasty foul vague thin"}
+    sizes, rng, rows = {"clean": 1600, "poor": 300, "toxic": 40}, np.random.default_rng(2), []
+    for kind, n in sizes.items():
+        rows += [(len(rows) + i, " ".join(rng.choice(kinds[kind].split(), 12)), kind) for i in range(n)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    targets = {"clean": 0.94, "poor": 0.04, "toxic": 0.02}
+    rates = mixing.mixing_rates(df, df.select("doc_id", "domain"), targets).cache()
+    expected = rates.agg(*[F.sum(F.col("chances")[i] * F.col("words") * F.col("rate")) for i in range(3)]).first()
+    assert [e / sum(expected) for e in expected] == pytest.approx(list(targets.values()), abs=0.002)
+    assert rates.where("rate < 0 or rate > 4").count() == 0
+    assert sum(expected) > 0.9 * 12 * 1600  # the scarce domain doesn't shrink the others
+    scarce = mixing.mixing_rates(df, df.select("doc_id", "domain"), {"clean": 0.5, "poor": 0.1, "toxic": 0.4}, most=1.5)
+    rate = {r.domain: r.rate for r in scarce.join(df, "doc_id").groupBy("domain").agg(F.avg("rate").alias("rate")).collect()}
+    assert rate["clean"] > 0.9 and rate["toxic"] > 1.4
+
+
+def test_pipeline_keeps_good_documents_once(spark, tmp_path):
+    # Made-up documents: clean ones, a copy, a near copy, junk, toxic ones and one without text.
+    rng = np.random.default_rng(6)
+    texts = {i: " ".join(f"word{k}" for k in rng.integers(0, 5000, 60)) + " good kind calm" for i in range(300)}
+    texts |= {300: texts[1].upper(), 301: texts[2] + " tail", 302: "#$% " * 30, 303: None, 304: ""}
+    texts |= {i: " ".join(f"word{k}" for k in rng.integers(0, 5000, 60)) + " awful vile foul" for i in range(400, 460)}
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in texts.items()], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, int(i >= 400)) for i in texts if i < 200 or i >= 400]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in got}
+    assert len(got) == len(kept) and not kept & {302, 303, 304}
+    assert len(kept & {1, 300}) == 1 and len(kept & {2, 301}) == 1
+    assert len(kept & set(range(300))) >= 297 and len(kept & set(range(400, 460))) <= 10
+    used = Counter()
+    for r in got:
+        used[r.sequence_id] += r.length
+    assert max(used.values()) <= 2048
