@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-
 from storelens.llm import (
     exact_dedup, license_scan, lm_scoring, mixing, near_dedup, packing, quality_rules, sharding, token_counts, warc, word_tokens,
 )
