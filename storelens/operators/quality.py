@@ -101,3 +101,36 @@ def rating_summary(reviews: DataFrame, sales: DataFrame) -> DataFrame:
 
 def review_item_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return rating_summary(read_table(spark, root, "reviews"), read_table(spark, root, "store_sales"))
+
+
+# ---------------------------------------------------------------- report keys
+
+# Dimension, its key, and the sales column that refers to it.
+REPORT_KEYS = [("store", "sstoresk", "ssstoresk"), ("date_dim", "ddatesk", "sssolddatesk"), ("item", "iitemsk", "ssitemsk")]
+
+REPORT_KEY_AUDIT_SQL = " UNION ALL ".join(f"""
+SELECT s.batch_date, '{table}' AS dimension, count(*) AS lines, count(*) FILTER (s.{column} IS NULL) AS null_keys,
+       count(*) FILTER (s.{column} IS NOT NULL AND d.n IS NULL) AS unknown_keys, coalesce(sum(d.n - 1), 0)::BIGINT AS extra_rows
+FROM store_sales s LEFT JOIN (SELECT {key}, count(*) AS n FROM {table} GROUP BY {key}) d ON s.{column} = d.{key}
+GROUP BY s.batch_date""" for table, key, column in REPORT_KEYS)
+
+
+def key_audit(sales: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Per batch and report dimension: lines with a null or unknown key, and rows that repeated keys add to the report.
+
+    Lines are counted per batch and key before they meet the dimension.
+    """
+    parts = []
+    for table, key, column in REPORT_KEYS:
+        lines = sales.groupBy("batch_date", F.col(column).alias("_key")).agg(F.count("*").alias("n"))
+        rows = dimensions[table].groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("rows"))
+        parts.append(lines.join(rows, "_key", "left").groupBy("batch_date", F.lit(table).alias("dimension")).agg(
+            F.sum("n").alias("lines"), F.sum(F.when(F.col("_key").isNull(), F.col("n")).otherwise(0)).alias("null_keys"),
+            F.sum(F.when(F.col("_key").isNotNull() & F.col("rows").isNull(), F.col("n")).otherwise(0)).alias("unknown_keys"),
+            F.coalesce(F.sum(F.col("n") * (F.col("rows") - 1)), F.lit(0)).alias("extra_rows")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def report_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Why report attributes are empty or lines multiplied, batch by batch."""
+    return key_audit(read_table(spark, root, "store_sales"), {t: read_table(spark, root, t) for t, _, _ in REPORT_KEYS})
