@@ -107,6 +107,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``; none if there is no such folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def stored(df, name: str):
     """``df`` written once as Parquet under the shared root and read back.
 

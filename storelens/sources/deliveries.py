@@ -23,13 +23,13 @@ def delivered_table(file_name: Column) -> Column:
     return F.element_at(F.split(file_name, "/"), -2)
 
 
-def read_delivered(lines: DataFrame, table: str) -> DataFrame:
-    """``batch_date`` and the typed columns of all delivered lines of ``table``."""
+def read_delivered(lines: DataFrame, table: str, keep: tuple[str, ...] = ("batch_date",)) -> DataFrame:
+    """The columns ``keep`` and the typed columns of all delivered lines of ``table``."""
     schema = SCHEMAS[table]
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     own = lines.filter(delivered_table(F.col("file_name")) == table)
-    return typed_lines(own.select("batch_date", "line"), schema)
+    return typed_lines(own.select(*keep, "line"), schema)
 
 
 def delivery_report(sales_lines: DataFrame, dimension_lines: DataFrame) -> DataFrame:
