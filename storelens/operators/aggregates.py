@@ -9,10 +9,13 @@ expanding every fact row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from storelens.operators.joins import broadcast_if_small, left_lookup
+from storelens.operators.joins import left_lookup
 from storelens.operators.star import sales_report
 from storelens.sources.tables import SALES_COLUMNS, read_table
 
@@ -145,8 +148,7 @@ STORE_MONTH_PIVOT_SQL = store_month_pivot_sql(2002)
 
 def store_month_revenue(sales: DataFrame, date_dim: DataFrame, year: int) -> DataFrame:
     """One row per store key, twelve monthly revenue columns for ``year``."""
-    days = broadcast_if_small(
-        date_dim.filter(F.col("dyear") == year).select("ddatesk", "dmoy"))
+    days = date_dim.filter(F.col("dyear") == year).select("ddatesk", "dmoy")
     joined = sales.select("ssstoresk", "sssolddatesk", "ssnetpaid").join(
         days, F.col("sssolddatesk") == F.col("ddatesk"), "inner")
     pivoted = joined.groupBy("ssstoresk").pivot("dmoy", list(range(1, 13))).agg(
@@ -172,9 +174,9 @@ GROUP BY coalesce(i.icategory, 'null')
 def category_weekday_counts(sales: DataFrame, item: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Sale lines per item category (rows) and weekday name (columns)."""
     joined = (sales.select("ssitemsk", "sssolddatesk")
-              .join(broadcast_if_small(item.select("iitemsk", "icategory")),
+              .join(item.select("iitemsk", "icategory"),
                     F.col("ssitemsk") == F.col("iitemsk"), "inner")
-              .join(broadcast_if_small(date_dim.select("ddatesk", "ddayname")),
+              .join(date_dim.select("ddatesk", "ddayname"),
                     F.col("sssolddatesk") == F.col("ddatesk"), "inner"))
     label = F.coalesce(F.col("icategory"), F.lit("null")).alias("icategory_ddayname")
     pivoted = joined.groupBy(label).pivot("ddayname", WEEKDAYS).agg(F.count(F.lit(1)))
@@ -333,18 +335,23 @@ FROM store_sales""" for c in SALES_COLUMNS)
 def profile(sales: DataFrame, columns: list[str] = SALES_COLUMNS) -> DataFrame:
     """Count, nulls, mean, sample stddev, min, max and distinct count per column.
 
-    The table is unpivoted to (column_name, value) so one grouped aggregate
-    serves every column; the distinct count is then a single distinct
-    aggregate keyed by column, which Spark pre-aggregates per (column, value).
+    Whole and fractional columns are each unpivoted to (column_name, value),
+    so that ids keep all their digits. The distinct count is then a single
+    distinct aggregate keyed by column, which Spark pre-aggregates per
+    (column, value).
     """
-    long = sales.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
-        ids=[], values=columns, variableColumnName="column_name", valueColumnName="value")
-    v = F.col("value")
-    return long.groupBy("column_name").agg(
-        F.count(v).alias("count"), (F.count(F.lit(1)) - F.count(v)).alias("nulls"),
-        F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"), F.max(v).alias("max"),
-        F.count_distinct(v).alias("distinct"))
+    def measured(names: list[str], kind: str) -> DataFrame:
+        long = sales.select(*[F.col(c).cast(kind).alias(c) for c in names]).unpivot(
+            ids=[], values=names, variableColumnName="column_name", valueColumnName="value")
+        v = F.col("value").cast("double")
+        return long.groupBy("column_name").agg(
+            F.count("value").alias("count"), F.count_if(F.col("value").isNull()).alias("nulls"), F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"), F.max(v).alias("max"),
+            F.count_distinct("value").alias("distinct"))
+
+    fractional = [c for c in columns if isinstance(sales.schema[c].dataType, T.FractionalType)]
+    whole = [c for c in columns if c not in fractional]
+    return reduce(DataFrame.unionByName, [measured(names, kind) for names, kind in ((whole, "long"), (fractional, "double")) if names])
 
 
 def sales_profile(spark: SparkSession, root: str) -> DataFrame:

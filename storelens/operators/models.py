@@ -22,7 +22,7 @@ from pyspark.ml.regression import (
 )
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.aggregates import baskets
@@ -57,37 +57,38 @@ def netprofit_regression(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- store clusters
 
-def nearest_centroid_clusters(points: DataFrame, features: list[str], k: int = 4,
-                              max_rounds: int = 50) -> DataFrame:
+def _nearest(features: list[str], centres: list[list[float]]) -> Column:
+    """Number of the nearest centre; of equally near ones the first."""
+    distances = [sum((F.col(f) - F.lit(x)) ** 2 for f, x in zip(features, c)) for c in centres]
+    return F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(j).alias("j")) for j, d in enumerate(distances)]))["j"]
+
+
+def nearest_centroid_clusters(points: DataFrame, features: list[str], k: int = 4) -> DataFrame:
     """K-means clusters in which every point sits with its nearest cluster mean.
 
-    ``KMeans`` gives the starting centres; a few Lloyd rounds over the
-    points then settle assignments so that each cluster's centre is exactly
-    the mean of its members. Empty clusters are dropped and the remaining
-    ones numbered 0..k-1. Centres are k small vectors held on the driver.
+    ``KMeans`` gives the starting centres; rounds over the points then move
+    each centre to the mean of its members until no point changes its cluster.
+    Empty clusters are dropped and the remaining ones numbered 0..k-1. Centres
+    are k small vectors held on the driver.
     """
     distinct = points.select(*features).distinct().count()
-    k = max(1, min(k, distinct))
+    if not distinct:
+        return points.withColumn("cluster", F.lit(None).cast("int"))
+    k = min(k, distinct)
     vec = VectorAssembler(inputCols=features, outputCol="_f").transform(points)
     model = KMeans(k=k, seed=SEED, featuresCol="_f", maxIter=100, tol=0.0).fit(vec)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = None
-    for _ in range(max_rounds):
-        dist = [sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(features))
-                for c in centres]
-        best = F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(j).alias("j"))
-                                     for j, d in enumerate(dist)]))["j"]
-        assigned = points.withColumn("cluster", best)
-        means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()
-        new = {r["cluster"]: [float(r[f]) for f in features] for r in means}
-        new_centres = [new[j] for j in sorted(new)]
-        if new_centres == centres:
+    centres, before = [list(map(float, c)) for c in model.clusterCenters()], None
+    while True:
+        moved = F.lit(True) if before is None else _nearest(features, before) != _nearest(features, centres)
+        means = points.groupBy(_nearest(features, centres).alias("cluster")).agg(
+            F.count_if(moved).alias("moved"), *[F.avg(f).alias(f) for f in features]).collect()
+        if not any(r["moved"] for r in means):
             break
-        centres = new_centres
-    order = Window.orderBy("cluster")
-    ids = assigned.select("cluster").distinct().withColumn("_c", F.dense_rank().over(order) - 1)
-    return assigned.join(F.broadcast(ids), "cluster").drop("cluster").withColumnRenamed(
-        "_c", "cluster")
+        before, centres = centres, list(centres)
+        for r in means:
+            centres[r["cluster"]] = [float(r[f]) for f in features]
+    filled = F.array(*[F.lit(c) for c in sorted(r["cluster"] for r in means)])
+    return points.withColumn("cluster", (F.array_position(filled, _nearest(features, centres)) - 1).cast("int"))
 
 
 def store_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
@@ -372,6 +373,10 @@ def review_topics(spark: SparkSession, root: str) -> DataFrame:
     return review_topic_mixtures(read_table(spark, root, "reviews"))
 
 
+#: Reviews that one part of the word-vector model learns from, about.
+REVIEWS_PER_PART = 20_000
+
+
 def word_synonyms(reviews: DataFrame, words: list[str] | None = None, per_word: int = 5,
                   query_words: int = 5) -> DataFrame:
     """Word vectors learned from review tokens and the nearest words to some words.
@@ -381,8 +386,9 @@ def word_synonyms(reviews: DataFrame, words: list[str] | None = None, per_word:
     """
     spark = reviews.sparkSession
     docs = review_token_lists(reviews).select("tokens")
-    spread = spark.sparkContext.defaultParallelism
-    model = Word2Vec(vectorSize=50, minCount=1, numPartitions=spread, seed=SEED, inputCol="tokens",
+    # Each part learns on its own and the parts are averaged; their number follows the data, not the cluster.
+    parts = docs.count() // REVIEWS_PER_PART + 1
+    model = Word2Vec(vectorSize=50, minCount=1, numPartitions=parts, seed=SEED, inputCol="tokens",
                      outputCol="v", maxIter=3).fit(docs)
     if not words:
         counts = word_counts(docs.select(F.concat_ws(" ", "tokens").alias("t")), "t")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators.joins import broadcast_if_small
 from storelens.sources.tables import read_table
 
 STORE_SALES_LATE_LINES_SQL = """
@@ -31,7 +30,7 @@ def late_lines(sales: DataFrame, date_dim: DataFrame) -> DataFrame:
     unknown sale days are left out. This sizes how far back a rerun of a
     dated batch has to reach.
     """
-    days = broadcast_if_small(date_dim.select("ddatesk", F.to_date("ddate").alias("_day")))
+    days = date_dim.select("ddatesk", F.to_date("ddate").alias("_day"))
     delay = F.datediff(F.to_date("batch_date"), F.col("_day"))
     return (sales.select("ssstoresk", "sssolddatesk", "batch_date", "ssnetpaid")
             .join(days, F.col("sssolddatesk") == F.col("ddatesk"))
@@ -66,7 +65,7 @@ def brand_corrections(item: DataFrame, sales: DataFrame) -> DataFrame:
                      F.sort_array(F.collect_set("ibrand")).alias("brands"))
                 .filter(F.col("versions") > 1))
     lines = (sales.groupBy("ssitemsk").agg(F.count(F.lit(1)).alias("lines"))
-             .join(broadcast_if_small(repeated.select("iitemsk")),
+             .join(repeated.select("iitemsk"),
                    F.col("ssitemsk") == F.col("iitemsk"), "left_semi"))
     return (repeated.join(lines, F.col("iitemsk") == F.col("ssitemsk"), "left")
             .select("iitemsk", "versions", "brands",

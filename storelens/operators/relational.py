@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.text import name_key
-from storelens.operators.joins import broadcast_if_small
+from storelens.session import stored
 from storelens.sources.feed import parse_lines, split_accepted
 from storelens.sources.tables import (
     SALES_COLUMNS, SALES_ID_COLUMNS, SALES_QUANTITY_COLUMN, read_table,
@@ -62,15 +62,14 @@ def item_version_as_of(sales: DataFrame, item: DataFrame, date_dim: DataFrame) -
     the range test runs as a condition on a broadcast hash join keyed by the
     business id, with no shuffle of the sales.
     """
-    days = broadcast_if_small(date_dim.select("ddatesk", F.col("ddate").alias("sale_date")))
-    ids = broadcast_if_small(item.select(F.col("iitemsk").alias("_sk"),
-                                         F.col("iitemid").alias("item_id")))
+    days = date_dim.select("ddatesk", F.col("ddate").alias("sale_date"))
+    ids = item.select(F.col("iitemsk").alias("_sk"), F.col("iitemid").alias("item_id"))
     s = (sales.select("ssticketnumber", "ssitemsk", "ssnetpaid", "sssolddatesk")
          .join(days, F.col("sssolddatesk") == F.col("ddatesk"), "left")
          .join(ids, F.col("ssitemsk") == F.col("_sk"), "left"))
-    v = broadcast_if_small(item.select(
+    v = item.select(
         F.col("iitemid").alias("_vid"), F.col("iitemsk").alias("version_sk"),
-        F.col("ibrand").alias("brand_as_of"), "irecstartdate", "irecenddate"))
+        F.col("ibrand").alias("brand_as_of"), "irecstartdate", "irecenddate")
     cond = ((F.col("_vid") == F.col("item_id"))
             & (F.col("irecstartdate") <= F.col("sale_date"))
             & (F.col("irecenddate").isNull() | (F.col("sale_date") <= F.col("irecenddate"))))
@@ -125,7 +124,7 @@ def purchasing_members(members: DataFrame, sales: DataFrame, date_dim: DataFrame
     Sales are aggregated per customer before meeting the member table, so a
     very active member is one partial row per task, not all their lines.
     """
-    days = broadcast_if_small(date_dim.select(F.col("ddatesk").alias("_valid_day")))
+    days = date_dim.select(F.col("ddatesk").alias("_valid_day"))
     per_customer = (sales.select("sscustomersk", "ssticketnumber", "sssolddatesk")
                     .filter(F.col("sscustomersk").isNotNull())
                     .join(days, F.col("sssolddatesk") == F.col("_valid_day"), "left")
@@ -156,7 +155,7 @@ def items_in_both_years(sales: DataFrame, date_dim: DataFrame, first: int = 2001
                         second: int = 2002) -> DataFrame:
     """Distinct item keys sold in both years (a set intersection)."""
     def sold_in(year):
-        days = broadcast_if_small(date_dim.filter(F.col("dyear") == year).select("ddatesk"))
+        days = date_dim.filter(F.col("dyear") == year).select("ddatesk")
         return (sales.select("ssitemsk", "sssolddatesk").filter(F.col("ssitemsk").isNotNull())
                 .join(days, F.col("sssolddatesk") == F.col("ddatesk"), "left_semi")
                 .select("ssitemsk"))
@@ -196,8 +195,8 @@ def store_month_totals_grid(store: DataFrame, sales: DataFrame, date_dim: DataFr
     grid = store.select("sstoreid").distinct().select(
         "sstoreid",
         F.explode(F.array(*[F.lit(m).cast("int") for m in months])).alias("dmonthseq"))
-    ids = broadcast_if_small(store.select(F.col("sstoresk").alias("_sk"), F.col("sstoreid").alias("_id")))
-    days = broadcast_if_small(date_dim.select("ddatesk", F.col("dmonthseq").alias("_m")))
+    ids = store.select(F.col("sstoresk").alias("_sk"), F.col("sstoreid").alias("_id"))
+    days = date_dim.select("ddatesk", F.col("dmonthseq").alias("_m"))
     totals = (sales.select("ssstoresk", "sssolddatesk", "ssnetpaid")
               .join(ids, F.col("ssstoresk") == F.col("_sk"), "inner")
               .join(days, F.col("sssolddatesk") == F.col("ddatesk"), "inner")
@@ -220,9 +219,12 @@ def store_month_grid(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- bag difference
 
 def sales_on_tickets_of(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """The sale rows whose ticket number occurs among raw lines; only they can equal one of the lines."""
-    tickets = parse_lines(lines).select(F.col("ssticketnumber").alias("_ticket")).distinct()
-    return sales.join(broadcast_if_small(tickets), F.col("ssticketnumber").eqNullSafe(F.col("_ticket")), "left_semi")
+    """The sale rows whose ticket number occurs among raw lines; only they can equal one of the lines.
+
+    The tickets are stored first: Spark then knows their size, and broadcasts them if it is small.
+    """
+    tickets = stored(parse_lines(lines).select(F.col("ssticketnumber").alias("_ticket")).distinct(), "tickets")
+    return sales.join(tickets, F.col("ssticketnumber").eqNullSafe(F.col("_ticket")), "left_semi")
 
 
 def feed_rows_missing(feed: DataFrame, sales: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.ml.stat import ChiSquareTest, Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.operators.joins import broadcast_if_small
 from storelens.operators.ordering import with_running_totals
+from storelens.session import stored
 from storelens.sources.tables import read_table
 
 # ---------------------------------------------------------------- scaling
@@ -120,7 +120,7 @@ def category_index(sales: DataFrame, item: DataFrame) -> DataFrame:
     here over the aggregated category counts (one row per category).
     """
     cats = item.filter(F.col("icategory").isNotNull()).select("iitemsk", "icategory")
-    counts = (sales.select("ssitemsk").join(broadcast_if_small(cats),
+    counts = (sales.select("ssitemsk").join(cats,
                                             F.col("ssitemsk") == F.col("iitemsk"))
               .groupBy("icategory").agg(F.count(F.lit(1)).alias("lines")))
     w = Window.orderBy(F.desc("lines"), "icategory")
@@ -162,7 +162,7 @@ def category_rating_test(reviews: DataFrame, item: DataFrame) -> DataFrame:
     cats = (item.filter(F.col("icategory").isNotNull())
             .select(F.col("iitemsk").alias("_i"), "icategory").distinct())
     rows = (reviews.filter(F.col("rating").isNotNull() & F.col("item_sk").isNotNull())
-            .join(broadcast_if_small(cats), F.col("item_sk") == F.col("_i"))
+            .join(cats, F.col("item_sk") == F.col("_i"))
             .select("icategory", F.col("rating").cast("double").alias("label")))
     if rows.limit(1).count() == 0:
         return spark.createDataFrame([], "statistic double, dof int, p_value double")
@@ -236,6 +236,9 @@ def measure_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return correlation_matrices(read_table(spark, root, "store_sales"), MEASURES)
 
 
+#: Join keys over which the stores of one category are spread.
+SPREAD = 16
+
 STORE_CATEGORY_COSINE_SQL = """
 WITH a AS (SELECT ss.ssstoresk AS s, i.icategory AS c, sum(ss.ssnetpaid) AS v
            FROM store_sales ss JOIN item i ON ss.ssitemsk = i.iitemsk
@@ -252,39 +255,33 @@ WHERE na.norm > 0 AND nb.norm > 0
 """
 
 
-def store_category_similarity(sales: DataFrame, item: DataFrame,
-                              max_stores: int = 100_000) -> DataFrame:
+def store_category_similarity(sales: DataFrame, item: DataFrame) -> DataFrame:
     """Gram entries and cosine similarity of stores' revenue-by-category rows.
 
     The matrix A[store, category] is an aggregate; dot products come from an
-    equi-join of its entries on category, summed per store pair. Store pairs
-    sharing no category have dot 0 and are listed too: they are generated
-    from the per-store norm table, whose size is the number of store keys
-    and is checked against ``max_stores`` before the pairing.
+    equi-join of its entries on category, summed per store pair. Every store
+    also gets a zero in a category of its own kind, so that pairs without a
+    common category are listed with dot 0. A category holds up to all stores;
+    its entries are therefore spread over SPREAD join keys.
     """
     cats = item.filter(F.col("icategory").isNotNull()).select("iitemsk", "icategory")
     a = (sales.filter(F.col("ssstoresk").isNotNull() & F.col("ssnetpaid").isNotNull())
          .select("ssstoresk", "ssitemsk", "ssnetpaid")
-         .join(broadcast_if_small(cats), F.col("ssitemsk") == F.col("iitemsk"))
+         .join(cats, F.col("ssitemsk") == F.col("iitemsk"))
          .groupBy(F.col("ssstoresk").alias("s"), F.col("icategory").alias("c"))
-         .agg(F.sum("ssnetpaid").alias("v"))).persist()
-    norms = a.groupBy("s").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm")).filter(
-        F.col("norm") > 0)
-    stores = norms.count()
-    if stores > max_stores:
-        raise ValueError(f"{stores} stores exceed the pairing bound of {max_stores}")
-    x, y = a.alias("x"), a.alias("y")
-    dots = (x.join(y, (F.col("x.c") == F.col("y.c")) & (F.col("x.s") < F.col("y.s")))
-            .groupBy(F.col("x.s").alias("store_a"), F.col("y.s").alias("store_b"))
-            .agg(F.sum(F.col("x.v") * F.col("y.v")).alias("dot")))
-    na = norms.select(F.col("s").alias("store_a"), F.col("norm").alias("na"))
-    nb = F.broadcast(norms.select(F.col("s").alias("store_b"), F.col("norm").alias("nb")))
-    pairs = na.join(nb, F.col("store_a") < F.col("store_b"))
-    return (pairs.join(dots, ["store_a", "store_b"], "left")
-            .select("store_a", "store_b", F.coalesce("dot", F.lit(0.0)).alias("dot"))
-            .join(na, "store_a").join(nb, "store_b")
-            .select("store_a", "store_b", "dot",
-                    (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine")))
+         .agg(F.sum("ssnetpaid").alias("v")))
+    a = stored(a, "store-categories")
+    norms = a.groupBy("s").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm")).filter(F.col("norm") > 0)
+    entries = a.select("s", F.struct(F.lit(True).alias("real"), "c").alias("c"), "v").unionByName(
+        norms.select("s", F.struct(F.lit(False).alias("real"), F.lit("").alias("c")).alias("c"), F.lit(0.0).alias("v")))
+    x = entries.select(F.col("s").alias("store_a"), "c", F.col("v").alias("va"), F.pmod(F.xxhash64("s"), F.lit(SPREAD)).alias("part"))
+    y = entries.select(F.col("s").alias("store_b"), "c", F.col("v").alias("vb"),
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("part"))
+    dots = x.join(y, ["c", "part"]).where("store_a < store_b").groupBy("store_a", "store_b").agg(
+        F.sum(F.col("va") * F.col("vb")).alias("dot"))
+    return dots.join(norms.select(F.col("s").alias("store_a"), F.col("norm").alias("na")), "store_a").join(
+        norms.select(F.col("s").alias("store_b"), F.col("norm").alias("nb")), "store_b").select(
+        "store_a", "store_b", "dot", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine"))
 
 
 def store_category_cosine(spark: SparkSession, root: str) -> DataFrame:

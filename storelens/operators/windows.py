@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.aggregates import store_year_totals
-from storelens.operators.joins import broadcast_if_small
 from storelens.sources.tables import read_table
 
 STORE_TOP_ITEMS_SQL = """
@@ -96,7 +95,7 @@ FROM t WINDOW w AS (PARTITION BY ssstoresk ORDER BY ddate)
 
 def daily_store_revenue(sales: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Revenue per store and calendar day (inner join to the calendar)."""
-    days = broadcast_if_small(date_dim.select("ddatesk", "ddate"))
+    days = date_dim.select("ddatesk", "ddate")
     return (sales.select("ssstoresk", "sssolddatesk", "ssnetpaid")
             .filter(F.col("ssstoresk").isNotNull())
             .join(days, F.col("sssolddatesk") == F.col("ddatesk"), "inner")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.clickstream import item_id_from_url
-from storelens.operators.joins import broadcast_if_small
 from storelens.session import fresh_dir
 from storelens.sources.tables import read_table
 from storelens.streaming.runner import (
@@ -72,22 +71,23 @@ def error_rate_by_zip(spark: SparkSession, root: str) -> DataFrame:
     return _run_keyed(spark, "error_rate_by_zip", agg, ["window_start", "window_end", "zip"])
 
 
-def active_members(views: DataFrame, size: str = "15 seconds", slide: str = "2 seconds") -> DataFrame:
-    """Exact distinct members and views per sliding window.
+def member_window_views(views: DataFrame, size: str = "15 seconds", slide: str = "2 seconds") -> DataFrame:
+    """Views per sliding window and member, anonymous ones as a null member.
 
-    Streaming aggregation has no distinct count, so each window keeps the set
-    of its members; a window holds at most the members active within it.
+    Streaming aggregation has no distinct count. With a small state for each
+    member of a window, no row of state grows with the number of members.
     """
     w = F.window("view_ts", size, slide)
-    agg = views.groupBy(w.alias("w")).agg(
-        F.count(F.lit(1)).alias("views"), F.collect_set("member_sk").alias("_m"))
-    return agg.select(*_window_cols(F.col("w")), "views",
-                      F.size("_m").cast("bigint").alias("members"))
+    return views.groupBy(w.alias("w"), "member_sk").agg(F.count(F.lit(1)).alias("views")).select(
+        *_window_cols(F.col("w")), "member_sk", "views")
 
 
 def active_members_sliding(spark: SparkSession, root: str) -> DataFrame:
-    agg = active_members(stream_table(spark, root, "page_views"))
-    return _run_keyed(spark, "active_members_sliding", agg, ["window_start", "window_end"])
+    """Exact distinct members and views per sliding window."""
+    keys = ["window_start", "window_end"]
+    rows = _run_keyed(spark, "active_members_sliding", member_window_views(stream_table(spark, root, "page_views")),
+                      [*keys, "member_sk"])
+    return rows.groupBy(*keys).agg(F.sum("views").alias("views"), F.count("member_sk").alias("members"))
 
 
 # ---------------------------------------------------------------- stream-static join
@@ -245,8 +245,7 @@ def review_view_matches(reviews: DataFrame, views: DataFrame, item: DataFrame,
     time to the hour before the review time, so Spark can drop join state
     once the watermarks pass it.
     """
-    ids = broadcast_if_small(item.select(F.col("iitemsk").alias("_isk"),
-                                         F.col("iitemid").alias("_rid")).distinct())
+    ids = item.select(F.col("iitemsk").alias("_isk"), F.col("iitemid").alias("_rid")).distinct()
     rv = (reviews.withWatermark("review_ts", delay)
           .join(ids, F.col("item_sk") == F.col("_isk"), "inner")
           .select("review_id", F.col("member_sk").alias("_rm"), "review_ts", "_rid"))

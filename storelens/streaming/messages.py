@@ -1,7 +1,7 @@
 """Publishing the report as messages and consuming them back, as streams.
 
 Producer: exported report files are read as a file stream (header skipped,
-a bounded number of files per micro-batch), shaped into key and value bodies
+files of a bounded size in all per micro-batch, read side by side), shaped into key and value bodies
 and published. On a cluster with the Kafka connector the sink is topic
 ``result``; elsewhere it is a Parquet table with the same columns. Either way
 delivery is at-least-once per micro-batch and the checkpoint records which
@@ -30,6 +30,8 @@ from storelens.streaming.runner import (
 )
 
 CORRUPT = "_corrupt_record"
+#: Bytes of report files that one micro-batch takes, about; a single larger file is taken whole.
+BYTES_PER_TRIGGER = 1 << 30
 
 DECODED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("kafka_partition", T.IntegerType()),
@@ -50,11 +52,11 @@ MESSAGE_SCHEMA = T.StructType([
 
 # ---------------------------------------------------------------- producer
 
-def report_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def report_file_stream(spark: SparkSession, path: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Exported report CSV files as a stream; malformed lines keep their raw text."""
     schema = T.StructType(REPORT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-    return stream_files(spark, path, schema, max_files_per_trigger, fmt="csv",
-                        options={**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000",
+    return stream_files(spark, path, schema, fmt="csv",
+                        options={**CSV_OPTIONS, "maxBytesPerTrigger": str(bytes_per_trigger), "multiLine": "true", "nullValue": "\u0000",
                                  "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
@@ -75,10 +77,10 @@ def publish_batch(batch: DataFrame, batch_id: int, sink: str, rejects: str,
 
 def publish_report_files(spark: SparkSession, report_dir: str, sink: str, rejects: str,
                          checkpoint: str, key_schema_id: int = 1, value_schema_id: int = 2,
-                         max_files_per_trigger: int = 1,
+                         bytes_per_trigger: int = BYTES_PER_TRIGGER,
                          kafka_options: dict | None = None) -> None:
     """Stream the report files under ``report_dir`` into keyed framed-Avro messages."""
-    stream = report_file_stream(spark, report_dir, max_files_per_trigger)
+    stream = report_file_stream(spark, report_dir, bytes_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda b, i: publish_batch(b, i, sink, rejects, key_schema_id, value_schema_id,
                                    kafka_options))

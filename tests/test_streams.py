@@ -73,7 +73,10 @@ def test_hourly_watermark_bounds(spark, sf001):
     views = read_table(spark, sf001, "page_views")
     per_hour = {r.h: r.n for r in views.groupBy(F.date_trunc("hour", "view_ts").alias("h"))
                 .agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert got and all(got[h] <= per_hour[h] for h in got)
+    # All views arrive at once here, so none is late; an hour closes one hour after its end.
+    last = views.agg(F.max("view_ts")).first()[0]
+    assert got and got == {h: per_hour[h] for h in got}
+    assert {h for h in per_hour if h + timedelta(hours=3) < last} <= set(got)
     assert max(got) < max(per_hour)  # the last hour is still open
 
 
