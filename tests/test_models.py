@@ -93,6 +93,22 @@ def test_isotonic_is_non_increasing(spark, sf001):
     assert all(a.fitted >= b.fitted - 1e-9 for a, b in zip(fit, fit[1:]))
 
 
+def test_isotonic_fit_by_hand(spark):
+    # Quantities by price; the best fit is the least upper mean of ranges around each price.
+    quantities = {1.0: [9, 7], 2.0: [8], 3.0: [8, 10, 6], 4.0: [3], 5.0: [5, 5], 6.0: [1]}
+    rows = [(x, y) for x, ys in quantities.items() for y in ys] + [(None, 4), (2.0, None)]
+    prices = sorted(quantities)
+
+    def mean(a, b):
+        ys = [y for x in prices[a:b + 1] for y in quantities[x]]
+        return sum(ys) / len(ys)
+
+    expected = {x: min(max(mean(a, b) for b in range(i, len(prices))) for a in range(i + 1)) for i, x in enumerate(prices)}
+    got = models.decreasing_fit(spark.createDataFrame(rows, "sssalesprice double, ssquantity int")).collect()
+    assert {r.x: r.rows for r in got} == {x: len(ys) for x, ys in quantities.items()}
+    assert all(abs(r.fitted - expected[r.x]) < 1e-9 for r in got)
+
+
 def test_pca_and_correlation_match_numpy(spark, sf001):
     emb = np.array([r.embedding for r in read_table(spark, sf001, "embeddings").collect()
                     if r.embedding is not None and len(r.embedding) == 64
