@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storelens.session import fresh_dir
-from storelens.streaming.runner import append_to, read_sink, stream_table
+from storelens.streaming.runner import append_to, read_sink, state_in_rocksdb, stream_table
 
 #: Views may arrive so much later than the newest one.
 LATENESS = "6 hours"
@@ -91,7 +91,8 @@ def abandoned(views: DataFrame, open_carts: DataFrame | None = None) -> DataFram
 
     ``open_carts(member_sk, opened_ts, last_cart_ts)`` are carts that were open
     before the stream began. Anonymous views don't count, and views more than
-    six hours late may be missed.
+    six hours late may be missed. The stream has to run with its state in
+    RocksDB (``state_in_rocksdb``).
     """
     # The condition names view_ts, so that it stays behind the watermark, which follows all views.
     wanted = F.when(F.col("view_ts").isNotNull(), F.col("member_sk").isNotNull() & F.col("path").isin("/cart", "/checkout"))
@@ -109,5 +110,6 @@ def abandoned_carts(spark: SparkSession, root: str, open_carts: DataFrame | None
     """Abandoned carts of all landed views, read as a stream."""
     base = fresh_dir(spark, "abandoned_carts")
     carts = abandoned(stream_table(spark, root, "page_views"), open_carts)
-    append_to(carts, f"{base}/sink", f"{base}/checkpoint")
+    with state_in_rocksdb(spark):
+        append_to(carts, f"{base}/sink", f"{base}/checkpoint")
     return read_sink(spark, f"{base}/sink", carts.schema)

@@ -12,10 +12,14 @@ replaces its own earlier output instead of duplicating it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.session import ROCKSDB, STATE_STORE_CONF
 from storelens.sources.tables import table_path, use_utc
 
 BATCH_COLUMN = "batch_id"
@@ -46,6 +50,23 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType,
     return df
 
 
+@contextmanager
+def state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Streams run within keep their state in RocksDB, whatever store the session names.
+
+    Spark's default store can't hold values and timers of one key side by side.
+    """
+    before = spark.conf.get(STATE_STORE_CONF, None)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, before)
+
+
 def run_available(writer, checkpoint: str, timeout_s: float | None = None) -> None:
     """Start ``writer`` on everything available now and wait until it stops."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -40,6 +40,17 @@ def test_matches_direct_pass(spark, sf001):
     assert set(got) == direct([tuple(v) for v in views])
 
 
+def test_runs_in_sessions_with_the_default_state_store(spark, sf001):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    own, default = spark.conf.get(name), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(name, default)
+    try:
+        assert carts.abandoned_carts(spark, sf001).count() > 20
+        assert spark.conf.get(name) == default
+    finally:
+        spark.conf.set(name, own)
+
+
 def test_state_survives_restarts_and_starts_from_open_carts(spark):
     # Views made up for the test, landed in three files with a restart after each.
     t = datetime(2003, 1, 1)
