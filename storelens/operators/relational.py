@@ -275,45 +275,37 @@ def store_name_variants(spark: SparkSession, root: str) -> DataFrame:
 def one_edit_pairs(people: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """Pairs of ids whose normalised names are equal or one edit apart.
 
-    Exact blocking by deletion neighbourhoods: two strings are within one
-    edit exactly when they are equal, when deleting the same position from
-    both gives the same string (a substitution), or when deleting one
-    character of the longer gives the shorter (an insertion). Each name emits
-    those keys, pairs are found by equi-joins on them, and no pair of names
-    that share no key is ever formed.
+    Exact blocking by deletion neighbourhoods: two different names are one
+    edit apart exactly when deleting the same position from both gives the
+    same string (a substitution), or when deleting one character of the longer
+    gives the shorter (an insertion). Each distinct name emits those keys
+    once, pairs are found by equi-joins on them, and no pair of names that
+    share no key is ever formed.
+
+    The joins are sort-merge joins: Spark takes the table of deletions for as
+    small as that of the names and would send it whole to every executor.
     """
-    # Name keys feed three joins; they are computed once (one row per person).
-    keyed = (people.filter(F.col(name_col).isNotNull())
-             .select(F.col(id_col).alias("id"), name_key(F.col(name_col)).alias("k")).persist())
+    keyed = stored(people.filter(F.col(name_col).isNotNull())
+                   .select(F.col(id_col).alias("id"), name_key(F.col(name_col)).alias("k")), "name-keys")
+    names = keyed.select("k").distinct()
     n = F.length("k")
-    deletions = keyed.select(
-        "id", "k",
-        F.posexplode(F.transform(
-            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-            lambda i: F.concat(F.substring("k", 1, i - 1), F.substring(F.col("k"), i + 1, n)))
-        ).alias("pos", "d"))
-    deletions = deletions.filter(F.length("k") > 0)
-
-    same = keyed.alias("a").join(keyed.alias("b"), F.col("a.k") == F.col("b.k")).filter(
-        F.col("a.id") < F.col("b.id")).select(F.col("a.id").alias("member_a"),
-                                               F.col("b.id").alias("member_b"))
-    subst = (deletions.alias("a").join(
-        deletions.alias("b"), (F.col("a.d") == F.col("b.d")) & (F.col("a.pos") == F.col("b.pos")))
-        .filter(F.col("a.id") < F.col("b.id"))
-        .select(F.col("a.id").alias("member_a"), F.col("b.id").alias("member_b")))
-    insert = (keyed.alias("s").join(deletions.alias("l"), F.col("s.k") == F.col("l.d"))
-              .select(F.least("s.id", "l.id").alias("member_a"),
-                      F.greatest("s.id", "l.id").alias("member_b"))
-              .filter(F.col("member_a") < F.col("member_b")))
-    pairs = same.unionByName(subst).unionByName(insert).distinct()
-    names = keyed.select(F.col("id").alias("_id"), F.col("k").alias("_k"))
-    with_names = (pairs.join(names.withColumnsRenamed({"_id": "_ia", "_k": "_ka"}),
-                             F.col("member_a") == F.col("_ia"))
-                  .join(names.withColumnsRenamed({"_id": "_ib", "_k": "_kb"}),
-                        F.col("member_b") == F.col("_ib")))
-    return with_names.select("member_a", "member_b",
-                             F.levenshtein("_ka", "_kb").alias("distance")).filter(
-        F.col("distance") <= 1)
+    deletions = names.filter(n > 0).select("k", F.explode(F.sequence(F.lit(1), n)).alias("pos")).select(
+        "k", "pos", F.expr("concat(substring(k, 1, pos - 1), substring(k, pos + 1))").alias("d"),
+        # Deleting any character of a run of equal ones gives the same string; the first stands for all.
+        F.expr("pos = 1 or substring(k, pos, 1) <> substring(k, pos - 1, 1)").alias("first"))
+
+    a, b = deletions.alias("a"), deletions.alias("b").hint("merge")
+    subst = a.join(b, (F.col("a.d") == F.col("b.d")) & (F.col("a.pos") == F.col("b.pos")) & (F.col("a.k") < F.col("b.k"))).select(
+        F.col("a.k").alias("ka"), F.col("b.k").alias("kb"))
+    insert = names.select(F.col("k").alias("ka")).join(
+        deletions.filter("first").select(F.col("k").alias("kb"), "d").hint("merge"), F.col("ka") == F.col("d")).select("ka", "kb")
+    close = subst.unionByName(insert).withColumn("distance", F.lit(1))
+
+    one, other = keyed.select(F.col("id").alias("x"), F.col("k").alias("ka")), keyed.select(F.col("id").alias("y"), F.col("k").alias("kb"))
+    apart = close.join(one.hint("merge"), "ka").join(other.hint("merge"), "kb").filter("x <> y")
+    same = one.join(other.hint("merge"), F.col("ka") == F.col("kb")).filter("x < y").withColumn("distance", F.lit(0))
+    return apart.select("x", "y", "distance").unionByName(same.select("x", "y", "distance")).select(
+        F.least("x", "y").alias("member_a"), F.greatest("x", "y").alias("member_b"), "distance")
 
 
 def member_duplicate_candidates(spark: SparkSession, root: str) -> DataFrame:

@@ -117,3 +117,11 @@ def test_stratified_sample_does_not_depend_on_file_splits(spark, sf001):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert_same_bag(kept[0], kept[1])
+
+
+def test_deletions_of_names_are_not_broadcast(spark):
+    # made-up display names for the test
+    df = spark.createDataFrame([(1, "Aab"), (2, "Ab"), (3, "Acb"), (4, "Ab")], "member_sk bigint, display_name string")
+    pairs = R.one_edit_pairs(df, "member_sk", "display_name")
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2, 1), (1, 3, 1), (1, 4, 1), (2, 3, 1), (2, 4, 0), (3, 4, 1)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
