@@ -229,9 +229,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     e1 = oriented.select(F.col("lo").alias("x"), F.col("hi").alias("y"))
     e2 = oriented.select(F.col("lo").alias("x2"), F.col("hi").alias("z"))
     wedges = e1.join(e2, (F.col("x") == F.col("x2")) & (F.col("y") < F.col("z"))).select("x", "y", "z")
-    closing = oriented.select(F.col("lo").alias("p"), F.col("hi").alias("q"))
-    tri = wedges.join(closing, ((F.col("y") == F.col("p")) & (F.col("z") == F.col("q")))
-                      | ((F.col("y") == F.col("q")) & (F.col("z") == F.col("p"))), "left_semi")
+    # y < z, as the ends of an undirected edge are ordered: one equality join finds the third edge.
+    tri = wedges.join(und.select(F.col("a").alias("y"), F.col("b").alias("z")), ["y", "z"], "left_semi")
     corners = tri.select(F.explode(F.array("x", "y", "z")).alias("v"))
     per_vertex = corners.groupBy("v").agg(F.count(F.lit(1)).alias("triangles"))
     return (degree.join(per_vertex, "v", "left")

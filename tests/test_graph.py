@@ -99,3 +99,14 @@ def test_components_reach_and_paths(spark, odd):
     assert set(got) == vertices
     assert all((got[v] is None) == (v not in dist) for v in vertices)
     assert all(abs(got[v] - dist[v]) < 1e-9 for v in dist)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_triangles_are_closed_by_an_equality_join(spark):
+    edges = spark.createDataFrame([(1, 2), (3, 2), (3, 1), (3, 4), (4, 4)], "src bigint, dst bigint")
+    counts = G.triangle_counts(edges)
+    assert "NestedLoop" not in plan_of(counts)
+    assert {tuple(r) for r in counts.collect()} == {(1, 2, 1), (2, 2, 1), (3, 3, 1), (4, 1, 0)}
