@@ -109,12 +109,22 @@ def older_referrers(spark: SparkSession, root: str) -> DataFrame:
 def _with_out_degree(edges: DataFrame) -> DataFrame:
     """Edges with the weight each carries (1 / out-degree of its source).
 
-    Partitioned by source and kept, so each round's join with the ranks
-    reuses the layout instead of reshuffling the edges.
+    Partitioned and sorted by source and kept, so each round's merge join with
+    the ranks reuses the layout instead of reshuffling the edges.
     """
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     return (edges.join(deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("share"))
-            .repartition("src").persist())
+            .repartition("src").sortWithinPartitions("src").persist())
+
+
+def _received(weighted: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``dst, got``: the rank that each vertex receives in a round.
+
+    The ranks are merged with the edges where those lie: a broadcast would take
+    all ranks through the driver in every round.
+    """
+    return (weighted.join(ranks.hint("merge"), weighted["src"] == ranks["v"])
+            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("got")))
 
 
 def pagerank_fixed_rounds(spark: SparkSession, edges: DataFrame, rounds: int = 10) -> DataFrame:
@@ -129,10 +139,8 @@ def pagerank_fixed_rounds(spark: SparkSession, edges: DataFrame, rounds: int = 1
     weighted = _with_out_degree(edges)
     ranks = weighted.select(F.col("src").alias("v")).distinct().withColumn("rank", F.lit(1.0))
     for i in range(1, rounds + 1):
-        sent = (weighted.join(ranks, weighted["src"] == ranks["v"])
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("got")))
-        ranks = keeper.keep(sent.select(F.col("dst").alias("v"),
-                                        (0.15 + 0.85 * F.col("got")).alias("rank")), i)
+        ranks = keeper.keep(_received(weighted, ranks).select(F.col("dst").alias("v"),
+                                                               (0.15 + 0.85 * F.col("got")).alias("rank")), i)
     return ranks.select(F.col("v").alias("member_sk"), "rank")
 
 
@@ -155,9 +163,8 @@ def pagerank_until_converged(spark: SparkSession, edges: DataFrame, tol: float =
                 .union(simple.select(F.col("dst").alias("v"))).distinct())
     ranks = keeper.keep(vertices.withColumn("rank", F.lit(1.0)), 1)
     for i in count(1):
-        got = (weighted.join(ranks, weighted["src"] == ranks["v"])
-               .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("got")))
-        new = (ranks.join(got, ranks["v"] == got["dst"], "left")
+        got = _received(weighted, ranks)
+        new = (ranks.join(got.hint("merge"), ranks["v"] == got["dst"], "left")
                .select("v", (0.15 + 0.85 * F.coalesce(F.col("got"), F.lit(0.0))).alias("rank"),
                        F.col("rank").alias("old")))
         new = keeper.keep(new, i + 1)

@@ -110,3 +110,10 @@ def test_triangles_are_closed_by_an_equality_join(spark):
     counts = G.triangle_counts(edges)
     assert "NestedLoop" not in plan_of(counts)
     assert {tuple(r) for r in counts.collect()} == {(1, 2, 1), (2, 2, 1), (3, 3, 1), (4, 1, 0)}
+
+
+def test_ranks_are_not_broadcast(spark):
+    weighted = G._with_out_degree(spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "src bigint, dst bigint"))
+    received = G._received(weighted, spark.createDataFrame([(1, 1.0), (2, 1.0)], "v bigint, rank double"))
+    assert {tuple(r) for r in received.collect()} == {(2, 1.0), (1, 0.5), (3, 0.5)}
+    assert "Broadcast" not in plan_of(received).split("InMemoryRelation")[0]
