@@ -292,25 +292,22 @@ def referral_shortest_paths(spark: SparkSession, root: str, source: int = 1) ->
 def reachable(spark: SparkSession, edges: DataFrame, source: int) -> DataFrame:
     """Vertices reachable from ``source`` with their fewest hops (breadth first).
 
-    One state table (vertex, hops, reached this round) grows by the new
-    frontier each round; one action per round tests whether it grew. The
+    One state table (vertex, hops) grows by the new frontier each round, and
+    stays in as many parts; one action per round tests whether it grew. The
     source itself is listed only when a cycle leads back to it, with the
     length of the shortest such cycle.
     """
     keeper = _Rounds(spark)
     e = edges.repartition("src").persist()
-    start = spark.createDataFrame([(source,)], "v bigint")
-    seen = spark.createDataFrame([], "v bigint, hops int, fresh boolean")
-    frontier = start
+    seen = spark.createDataFrame([], "v bigint, hops int")
+    frontier = spark.createDataFrame([(source,)], "v bigint")
     for i in count(1):
-        nxt = (e.join(frontier, e["src"] == frontier["v"]).select(F.col("dst").alias("v"))
-               .distinct().join(seen.select("v"), "v", "left_anti"))
-        grown = seen.select("v", "hops", F.lit(False).alias("fresh")).union(
-            nxt.select("v", F.lit(i).alias("hops"), F.lit(True).alias("fresh")))
-        seen = keeper.keep(grown, i)
-        if seen.filter("fresh").limit(1).count() == 0:
+        met = e.join(frontier, e["src"] == frontier["v"]).select(F.col("dst").alias("v"), F.lit(i).alias("hops"))
+        seen = keeper.keep(seen.union(met).groupBy("v").agg(F.min("hops").alias("hops")), i)
+        fresh = seen.filter(F.col("hops") == i)
+        if fresh.limit(1).count() == 0:
             return seen.select(F.col("v").alias("member_sk"), "hops")
-        frontier = seen.filter(F.col("fresh") & (F.col("v") != F.lit(source))).select("v")
+        frontier = fresh.filter(F.col("v") != F.lit(source)).select("v")
 
 
 def referral_reach(spark: SparkSession, root: str, source: int = 1) -> DataFrame:

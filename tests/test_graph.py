@@ -117,3 +117,10 @@ def test_ranks_are_not_broadcast(spark):
     received = G._received(weighted, spark.createDataFrame([(1, 1.0), (2, 1.0)], "v bigint, rank double"))
     assert {tuple(r) for r in received.collect()} == {(2, 1.0), (1, 0.5), (3, 0.5)}
     assert "Broadcast" not in plan_of(received).split("InMemoryRelation")[0]
+
+
+def test_long_chains_keep_few_parts(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(1, 16)], "src bigint, dst bigint")
+    reached = G.reachable(spark, chain, 1)
+    assert {tuple(r) for r in reached.collect()} == {(i + 1, i) for i in range(1, 16)}
+    assert reached.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
