@@ -4,7 +4,8 @@ With a row per group (customer or basket) and a column per item, the counts
 are the product of the matrix with itself. It is made in blocks: groups are
 dealt to blocks of about PAIRS pairs, and a group of more than PART items is
 split into parts that meet two at a time. A block's pairs are counted within
-its task, so only one count per pair and block is shuffled.
+its task, so only one count per pair and block is shuffled. There are as many
+tasks as blocks, so that a task's memory doesn't grow with the input.
 """
 
 from __future__ import annotations
@@ -58,9 +59,10 @@ def shared_groups(entries: DataFrame) -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
         "scope", F.pmod(F.xxhash64("group"), F.lit(blocks)).alias("block"), F.least("part", "other").alias("low"),
         F.greatest("part", "other").alias("high"), "group", "part", "item")
-    counted = dealt.groupBy("scope", "block", "low", "high").applyInPandas(
+    tasks = max(blocks, int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counted = dealt.repartition(tasks, "scope", "block", "low", "high").groupBy("scope", "block", "low", "high").applyInPandas(
         _count_pairs, "scope string, item_a long, item_b long, n long")
-    return counted.groupBy("scope", "item_a", "item_b").agg(F.sum("n").alias("n"))
+    return counted.repartition(tasks, "scope", "item_a", "item_b").groupBy("scope", "item_a", "item_b").agg(F.sum("n").alias("n"))
 
 
 # ---------------------------------------------------------------- customers also bought

@@ -28,3 +28,10 @@ def test_split_groups_count_like_whole_ones(spark, monkeypatch, part, pairs):
 def test_no_entries_give_no_pairs(spark):
     entries = spark.createDataFrame([], "scope string, `group` long, item long")
     assert cooccurrence.shared_groups(entries).count() == 0
+
+
+def test_tasks_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PAIRS", 50)
+    entries = spark.createDataFrame([("", g, i) for g in range(40) for i in range(g % 3, 9)], "scope string, `group` long, item long")
+    pairs = sum(n * (n - 1) // 2 for n in (9 - g % 3 for g in range(40)))
+    assert cooccurrence.shared_groups(entries).rdd.getNumPartitions() == pairs // 50 + 1 > 8
