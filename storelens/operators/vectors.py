@@ -19,8 +19,10 @@ PROBED = 200
 #: Share of the true neighbours of those vectors that must lie in the visited cells.
 RECALL = 0.94
 DIRECTIONS = 16
-#: Vectors compared with a cell at once.
-BLOCK = 2048
+#: Vectors that a region of neighbouring cells holds, about.
+REGION = 20_000
+#: Vectors compared with a region at once.
+BLOCK = 256
 
 
 def valid_vectors(embeddings: DataFrame) -> DataFrame:
@@ -72,7 +74,9 @@ def search_cells(points: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
     square root of their number. A point is compared with those of the cells
     nearest to it. How many cells that takes is measured: a fixed number of
     points is compared with all others, and the cells of their true neighbours
-    are looked up.
+    are looked up. Cells that lie side by side form regions of about REGION
+    points; a point is sent once to each region with a cell that it visits, and
+    meets the whole region there.
     """
     size = points.count()
     if not size:
@@ -112,8 +116,29 @@ def search_cells(points: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
             return pa.table({"id": pa.array([], pa.int64()), "neighbor": pa.array([], pa.int64()), "distance": pa.array([], pa.float64())})
         return _nearest(_matrix(queries["v"]), queries["id"].to_numpy(), _matrix(members["v"]), members["id"].to_numpy(), n)
 
-    queries = with_cells(visits).select("id", "v", F.explode("cells").alias("cell"))
-    return _leading(queries.groupBy("cell").cogroup(homes.groupBy("cell")).applyInArrow(search, result), n)
+    regions = -(-size // REGION)
+    middle = centres - centres.mean(axis=0)
+    order = np.argsort(middle @ np.linalg.svd(middle, full_matrices=False)[2][0], kind="stable")
+    region = np.empty(len(centres), dtype=np.int64)
+    region[order] = np.arange(len(centres)) * regions // len(centres)
+
+    def with_regions(count: int) -> DataFrame:
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    cells = np.argsort(_distances(_matrix(batch["v"]), centres), axis=1, kind="stable")[:, :count]
+                    visited = np.zeros((len(cells), regions), dtype=bool)
+                    visited[np.arange(len(cells))[:, None], region[cells]] = True
+                    row, found = np.nonzero(visited)
+                    yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(row)), batch["v"].take(pa.array(row)), pa.array(found)], ["id", "v", "region"])
+
+        return points.mapInArrow(assign, "id bigint, v array<double>, region bigint")
+
+    # Queries are dealt to shares, so that neither side of a comparison grows with the input.
+    shares = max(regions, -(-int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")) // regions))
+    queries = with_regions(visits).withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)))
+    members = with_regions(1).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
+    return _leading(queries.groupBy("region", "share").cogroup(members.groupBy("region", "share")).applyInArrow(search, result), n)
 
 
 def nearest_vectors(embeddings: DataFrame, n: int = NEIGHBOURS) -> DataFrame:

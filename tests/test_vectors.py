@@ -53,3 +53,16 @@ def test_compression(spark, rows, parts, k):
     assert np.allclose(along.T @ along, np.diag(true[:k] ** 2), atol=1e-6 * true[0] ** 2)
     lengths = {r.vec_id: sum(c * c for c in r.coordinates) + r.residual ** 2 for r in got}
     assert np.allclose([lengths[i] for i in range(len(x))], (x * x).sum(axis=1))
+
+
+def test_regions_find_what_comparing_all_finds(spark, monkeypatch):
+    # 900 vectors made up for the test, in 15 regions or more.
+    monkeypatch.setattr(vectors, "REGION", 60)
+    rows = np.random.default_rng(5).normal(size=(900, 4))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id bigint, v array<double>")
+    found = {r["id"]: [x["neighbor"] for x in r["near"]] for r in vectors.search_cells(points, 5).collect()}
+    far = np.sqrt(((rows[:, None] - rows[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(far, np.inf)
+    true = np.argsort(far, axis=1)[:, :5]
+    assert len(found) == 900 and all(len(set(near)) == 5 for near in found.values())
+    assert sum(len(set(found[i]) & set(true[i].tolist())) for i in found) >= 0.9 * 4500
