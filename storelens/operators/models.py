@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, VectorAssembler, Word2Vec
+from pyspark.ml.feature import CountVectorizer, IDF, VectorAssembler, Word2Vec
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import (
@@ -218,9 +218,28 @@ def is_test(review_id) -> F.Column:
     return review_id % 5 == 0
 
 
+#: Words are hashed into so many slots at most.
+WORD_SLOTS = 1 << 18
+
+
+def hashed_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out reviews: ``review_id, label, tf`` with the counts of their hashed words.
+
+    Only slots that a training review fills are numbered, as others get no
+    weight in any model. So the vectors exchanged in every round of a fit are
+    as long as the vocabulary and not as the range of the hash.
+    """
+    slots = F.transform("tokens", lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_SLOTS)).cast("string"))
+    # One more slot, the same in every review, stands for texts without words.
+    data = labelled_reviews(reviews).select("review_id", F.col("label").cast("double").alias("label"),
+                                            F.concat(slots, F.array(F.lit("text"))).alias("slots"))
+    train, test = data.filter(~is_test(F.col("review_id"))), data.filter(is_test(F.col("review_id")))
+    counter = CountVectorizer(inputCol="slots", outputCol="tf", vocabSize=WORD_SLOTS + 1, minDF=1).fit(train)
+    return counter.transform(train).drop("slots"), counter.transform(test).drop("slots")
+
+
 def _text_pipeline(reg_param: float = 0.05, elastic_net: float = 0.0) -> Pipeline:
     return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                            regParam=reg_param, elasticNetParam=elastic_net)])
@@ -228,10 +247,10 @@ def _text_pipeline(reg_param: float = 0.05, elastic_net: float = 0.0) -> Pipelin
 
 def classify_reviews(reviews: DataFrame) -> DataFrame:
     """Held-out predictions of whether a review is positive, from its words."""
-    data = labelled_reviews(reviews).withColumn("label", F.col("label").cast("double"))
-    train = data.filter(~is_test(F.col("review_id")))
-    test = data.filter(is_test(F.col("review_id")))
+    train, test = hashed_reviews(reviews)
+    train.persist()
     model = _text_pipeline().fit(train)
+    train.unpersist()
     scored = model.transform(test)
     p1 = vector_to_array("probability")[1]
     return scored.select("review_id", F.col("label").cast("int").alias("label"),
@@ -281,9 +300,8 @@ def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
 def tune_review_classifier(reviews: DataFrame, folds: int = 3) -> DataFrame:
     """Cross-validated search of the classifier's regularisation; held-out ROC area."""
     spark = reviews.sparkSession
-    data = labelled_reviews(reviews).withColumn("label", F.col("label").cast("double"))
-    train = data.filter(~is_test(F.col("review_id"))).persist()
-    test = data.filter(is_test(F.col("review_id")))
+    train, test = hashed_reviews(reviews)
+    train.persist()
     pipe = _text_pipeline()
     lr = pipe.getStages()[-1].setMaxIter(50)
     grid = (ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0])

@@ -84,6 +84,20 @@ def test_trees_find_a_step_in_the_profit(spark):
     assert r2["decision_tree"] > 0.99 and r2["gradient_boosted"] > 0.99 and r2["random_forest"] > 0.5, r2
 
 
+def test_review_classifier_learns_from_the_words_in_use(spark):
+    # Reviews made up for the test; every fifth is held out, one with a word of its own, and some are empty.
+    rows = [(i, 5 if i % 2 else 1, f"{'splendid' if i % 2 else 'dreadful'} {'parcel ' * (i % 3)}") for i in range(1, 90)]
+    rows += [(90, 5, "splendid surprise"), (91, 5, ""), (92, 1, ""), (93, None, "unrated")]
+    reviews = spark.createDataFrame(rows, "review_id long, rating int, body string")
+    train, test = (d.collect() for d in models.hashed_reviews(reviews))
+    assert {r.tf.size for r in train + test} == {4}  # three words, and what all texts share
+    assert {r.review_id for r in test} == set(range(5, 91, 5)) and len(train) == 92 - len(test)
+    counts = {r.review_id: sorted(r.tf.values) for r in train + test}
+    assert (counts[1], counts[8], counts[90], counts[91]) == ([1, 1, 1], [1, 1, 2], [1, 1], [1])
+    found = models.tune_review_classifier(reviews, folds=2).first()
+    assert found.reg_param in (0.01, 0.1, 1.0) and found.cv_auc > 0.95 and found.test_auc == 1.0
+
+
 def test_word_vectors_do_not_depend_on_the_number_of_tasks(spark, sf0001):
     reviews = read_table(spark, sf0001, "reviews")
     got = models.word_synonyms(reviews).collect()
