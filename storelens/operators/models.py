@@ -9,11 +9,14 @@ held-out predictions and their scores.
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, IDF, VectorAssembler, Word2Vec
+from pyspark.ml.feature import Bucketizer, CountVectorizer, IDF, VectorAssembler, Word2Vec
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import (
@@ -432,27 +435,57 @@ PROFIT_FEATURES = ["ssquantity", "sswholesalecost", "sslistprice", "sssalesprice
                    "ssextdiscountamt", "sscouponamt"]
 
 
+def cut_points(models: list) -> list[list[float]]:
+    """For each feature, the values at which the fitted trees part the lines."""
+    cuts = {cut for model in models for cut in re.findall(r"If \(feature (\d+) <= (\S+)\)", model.toDebugString)}
+    return [sorted(float(value) for feature, value in cuts if int(feature) == i) for i in range(len(PROFIT_FEATURES))]
+
+
+def between_cuts(rows: DataFrame, cuts: list[list[float]]) -> DataFrame:
+    """``rows`` with the number of the interval that it lies in, from 0, in place of each feature."""
+    # A value equal to a cut belongs below it. A feature without cuts gets one that no tree needs.
+    splits = [[-math.inf, *[math.nextafter(c, math.inf) for c in of or [0.0]], math.inf] for of in cuts]
+    numbers = [f"{f}_interval" for f in PROFIT_FEATURES]
+    cut = Bucketizer(inputCols=PROFIT_FEATURES, outputCols=numbers, splitsArray=splits).transform(rows)
+    ordered = {"ml_attr": {"type": "numeric"}}  # else the intervals would be taken for categories without an order
+    return cut.select("ssnetprofit", *[F.col(n).alias(f, metadata=ordered) for n, f in zip(numbers, PROFIT_FEATURES)])
+
+
 def profit_tree_models(sales: DataFrame) -> DataFrame:
     """Held-out error of tree, forest and boosted regressors of net profit.
 
     Lines are split by ticket number (a stable hash, so a ticket's lines stay
     together) into 80% training and 20% held out.
+
+    Boosting takes over a hundred passes. Trees can't tell lines apart that
+    lie between the same cut points, and for squared errors such lines count
+    as much as their mean, weighted by their number. So the boosted trees learn
+    from one row for each combination of intervals, which are far fewer than
+    the lines of a large table. The cut points are those of the other models,
+    as all three choose from the same ones.
     """
     spark = sales.sparkSession
-    rows = sales.select("ssticketnumber", "ssnetprofit", *PROFIT_FEATURES).na.drop()
-    data = VectorAssembler(inputCols=PROFIT_FEATURES, outputCol="features").transform(
-        rows.withColumn("ssquantity", F.col("ssquantity").cast("double")))
+    rows = sales.select("ssticketnumber", "ssnetprofit", *PROFIT_FEATURES).na.drop().withColumn(
+        "ssquantity", F.col("ssquantity").cast("double"))
     held_out = F.pmod(F.xxhash64("ssticketnumber"), F.lit(5)) == 0
-    train, test = data.filter(~held_out).persist(), data.filter(held_out).persist()
+    train, test = (rows.filter(part).drop("ssticketnumber").persist() for part in (~held_out, held_out))
+    assembler = VectorAssembler(inputCols=PROFIT_FEATURES, outputCol="features")
+    columns = {"featuresCol": "features", "labelCol": "ssnetprofit", "seed": SEED}
+    lines = assembler.transform(train)
     models = {
-        "decision_tree": DecisionTreeRegressor(maxDepth=8, seed=SEED),
-        "random_forest": RandomForestRegressor(numTrees=30, maxDepth=8, seed=SEED),
-        "gradient_boosted": GBTRegressor(maxIter=30, maxDepth=5, seed=SEED),
+        "decision_tree": DecisionTreeRegressor(maxDepth=8, **columns).fit(lines),
+        "random_forest": RandomForestRegressor(numTrees=30, maxDepth=8, **columns).fit(lines),
     }
+    cuts = cut_points(list(models.values()))
+    merged = between_cuts(train, cuts).groupBy(*PROFIT_FEATURES).agg(
+        F.avg("ssnetprofit").alias("ssnetprofit"), F.count(F.lit(1)).cast("double").alias("lines")).persist()
+    # Every pass starts a task for each partition, and the passes are many and short.
+    boosted = GBTRegressor(maxIter=30, maxDepth=5, weightCol="lines", maxBins=max(map(len, cuts)) + 2, **columns)
+    models["gradient_boosted"] = boosted.fit(assembler.transform(merged.coalesce(spark.sparkContext.defaultParallelism)))
+    merged.unpersist()
     out = []
-    for name, est in models.items():
-        est = est.setFeaturesCol("features").setLabelCol("ssnetprofit")
-        pred = est.fit(train).transform(test)
+    for name, model in models.items():
+        pred = model.transform(assembler.transform(between_cuts(test, cuts) if name == "gradient_boosted" else test))
         scores = [RegressionEvaluator(labelCol="ssnetprofit", metricName=m).evaluate(pred)
                   for m in ("rmse", "mae", "r2")]
         out.append((name, *map(float, scores)))

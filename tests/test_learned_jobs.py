@@ -84,6 +84,44 @@ def test_trees_find_a_step_in_the_profit(spark):
     assert r2["decision_tree"] > 0.99 and r2["gradient_boosted"] > 0.99 and r2["random_forest"] > 0.5, r2
 
 
+def test_boosted_trees_learn_from_merged_lines(spark, monkeypatch):
+    # No line comes twice, but many lie between the same cuts: the profit has three steps in the quantity.
+    rows = [(i, 10.0 * (i % 40 // 10) + i % 3, i % 40, 0.5 + i / 10_000, 1.0, 1.0, 1.0, 1.0) for i in range(4000)]
+    columns = ["ssticketnumber long", "ssnetprofit double", "ssquantity int"] + [f"{c} double" for c in models.PROFIT_FEATURES[1:]]
+    sales, fit, seen = spark.createDataFrame(rows, ", ".join(columns)), models.GBTRegressor.fit, []
+
+    def noted(self, data):
+        seen.append((data.count(), data.agg(F.sum("lines"), F.sum(F.col("lines") * F.col("ssnetprofit"))).first()))
+        return fit(self, data)
+
+    monkeypatch.setattr(models.GBTRegressor, "fit", noted)
+    scores = {r.model: r for r in models.profit_tree_models(sales).collect()}
+    monkeypatch.undo()
+    lines = sales.withColumn("ssquantity", F.col("ssquantity").cast("double"))
+    lines = models.VectorAssembler(inputCols=models.PROFIT_FEATURES, outputCol="features").transform(lines)
+    held_out = F.pmod(F.xxhash64("ssticketnumber"), F.lit(5)) == 0
+    train, test = lines.filter(~held_out), lines.filter(held_out)
+    (merged, (n, profit)), = seen
+    assert merged < train.count() / 2 and n == train.count()
+    assert profit == pytest.approx(train.agg(F.sum("ssnetprofit")).first()[0])
+    direct = models.GBTRegressor(maxIter=30, maxDepth=5, seed=models.SEED, labelCol="ssnetprofit").fit(train).transform(test)
+    rmse = models.RegressionEvaluator(labelCol="ssnetprofit", metricName="rmse").evaluate(direct)
+    assert scores["gradient_boosted"].rmse == pytest.approx(rmse, rel=0.02)
+
+
+def test_values_at_a_cut_lie_below_it(spark):
+    values = [(0.0, x, 1.0, 1.0, 1.0, 1.0, 1.0) for x in (1.0, 2.5, 2.6, 7.0, 7.5)]
+    rows = spark.createDataFrame(values, ["ssnetprofit", *models.PROFIT_FEATURES])
+    got = models.between_cuts(rows, [[2.5, 7.0], [], [], [], [], []]).collect()
+    assert [r.ssquantity for r in got] == [0, 0, 1, 1, 2] and len({r[2:] for r in got}) == 1
+
+
+def test_trees_of_equal_lines_say_their_profit(spark):
+    rows = spark.createDataFrame([(i, 5.0, 1, 1.0, 1.0, 1.0, 1.0, 1.0) for i in range(50)],
+                                 ["ssticketnumber", "ssnetprofit", *models.PROFIT_FEATURES])
+    assert [r.rmse for r in models.profit_tree_models(rows).collect()] == [0, 0, 0]
+
+
 def test_review_classifier_learns_from_the_words_in_use(spark):
     # Reviews made up for the test; every fifth is held out, one with a word of its own, and some are empty.
     rows = [(i, 5 if i % 2 else 1, f"{'splendid' if i % 2 else 'dreadful'} {'parcel ' * (i % 3)}") for i in range(1, 90)]
