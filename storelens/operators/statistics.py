Rank values from grouped counts in measure_correlation_matrix

Symptom: measure_correlation_matrix took 749 CPU seconds per GB over 0.07 GB of sales, and 154 seconds of garbage collection were part of them.
Evidence: Spearman's correlation sorted a row for each value of each line (4.6 million), gathered them by line again and passed over them twice, all as Java objects outside of Spark SQL.
Fix: Equal values are counted first, running totals of the counts give the ranks, joins put the ranks in the place of the values, and one aggregate gives the correlations. Tables with fewer than two complete lines, which failed before, give nulls.
Effect: at 1 GB of input CPU 771 -> 262 s, shuffle 0.84 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.99 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 374 -> 269 MB; at 6 GB of input CPU 5426 -> 542 s, shuffle 4.83 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 5.86 GB, longest task 40 -> 4 s, peak JVM execution memory of a task 677 -> 303 MB; with hot keys, at 1 GB of input CPU 871 -> 242 s, shuffle 0.84 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.99 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 378 -> 269 MB.

@@ -10,10 +10,11 @@ a 64 x 64 covariance) reach the driver.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 from pyspark.ml.feature import PCA, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import ChiSquareTest, Correlation, Summarizer
+from pyspark.ml.stat import ChiSquareTest, Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -208,28 +209,41 @@ def dwell_density(spark: SparkSession, root: str) -> DataFrame:
 MEASURES = ["ssquantity", "sssalesprice", "ssnetpaid", "ssnetprofit"]
 
 
+def mean_ranks(df: DataFrame, column: str) -> DataFrame:
+    """``column, rank``: the rank of each value of a column, equal ones sharing the mean of theirs.
+
+    Equal values are counted together first, so they don't have to meet in one task.
+    """
+    counts = df.groupBy(column).agg(F.count("*").alias("n"))
+    return with_running_totals(counts, [column], {"last": "n"}).select(column, (F.col("last") - (F.col("n") - 1) / 2).alias("rank"))
+
+
+def correlations(df: DataFrame, columns: list[str]) -> dict[tuple[str, str], float | None]:
+    """Pearson correlation of every ordered column pair; None where a column is constant."""
+    # Rounding can leave a constant column a tiny deviation, so its bounds are compared.
+    found = df.agg(*[F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(c) for c in columns],
+                   *[F.covar_pop(a, b).alias(f"{a} {b}") for a, b in combinations(columns, 2)]).first()
+    out = {(c, c): 1.0 for c in columns}
+    for a, b in combinations(columns, 2):
+        spread = (found[a] or 0) * (found[b] or 0)
+        out[a, b] = out[b, a] = found[f"{a} {b}"] / spread if spread > 0 else None
+    return out
+
+
 def correlation_matrices(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson and Spearman correlation of every ordered column pair.
 
-    ``Correlation`` ranks each column with a distributed sort (ties get
-    their mean rank) for Spearman; the matrices themselves are
-    len(columns) squared numbers.
+    Spearman's is the Pearson correlation of the ranks, which take the place
+    of the values; the matrices themselves are len(columns) squared numbers.
     """
-    spark = df.sparkSession
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).na.drop()
-    vec = VectorAssembler(inputCols=columns, outputCol="v").transform(rows).select("v")
-    pearson = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
-    spearman = Correlation.corr(vec, "v", "spearman").first()[0].toArray()
-
-    def clean(m, i, j):
-        if i == j:
-            return 1.0
-        v = float(m[i, j])
-        return None if math.isnan(v) else v
-
-    out = [(a, b, clean(pearson, i, j), clean(spearman, i, j))
-           for i, a in enumerate(columns) for j, b in enumerate(columns)]
-    return spark.createDataFrame(out, "col_a string, col_b string, pearson double, spearman double")
+    ranked = rows
+    for c in columns:
+        ranks = stored(mean_ranks(rows, c), "ranks")  # its size tells Spark how to join
+        ranked = ranked.join(ranks, c).drop(c).withColumnRenamed("rank", c)
+    pearson, spearman = correlations(rows, columns), correlations(ranked, columns)
+    out = [(a, b, pearson[a, b], spearman[a, b]) for a in columns for b in columns]
+    return df.sparkSession.createDataFrame(out, "col_a string, col_b string, pearson double, spearman double")
 
 
 def measure_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators import aggregates, models, statistics
@@ -126,6 +127,23 @@ def test_pca_and_correlation_match_numpy(spark, sf001):
             assert abs(corr[(a, b)].spearman - spear.loc[a, b]) < 1e-9
 
 
+def test_correlation_of_tied_missing_and_constant_values(spark):
+    rows = [(float(i % 7), None if i % 11 == 0 else float(i * i % 50), 0.1) for i in range(200)] + [(3.0, 8.0, 0.1)] * 60
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    known = df.na.drop().toPandas()
+    ranks = {r.a: r["rank"] for r in statistics.mean_ranks(df.na.drop(), "a").collect()}
+    assert ranks == dict(zip(known.a, known.a.rank(), strict=True))
+    got = {(r.col_a, r.col_b): (r.pearson, r.spearman) for r in statistics.correlation_matrices(df, ["a", "b", "c"]).collect()}
+    assert got["a", "b"] == got["b", "a"] == pytest.approx((known.a.corr(known.b), known.a.rank().corr(known.b.rank())))
+    assert got["a", "c"] == got["c", "b"] == (None, None) and got["c", "c"] == (1.0, 1.0)
+
+
+def test_correlation_of_too_few_rows_is_unknown(spark):
+    for rows in ([], [(1.0, 2.0)], [(1.0, None)]):
+        got = statistics.correlation_matrices(spark.createDataFrame(rows, "a double, b double"), ["a", "b"]).collect()
+        assert sorted(map(tuple, got)) == [("a", "a", 1.0, 1.0), ("a", "b", None, None), ("b", "a", None, None), ("b", "b", 1.0, 1.0)]
+
+
 def test_sketch_counts_are_exact_for_small_groups(spark):
     stores = spark.range(1, 151).select(F.col("id").alias("ssstoresk"))
     lines = stores.select("ssstoresk", F.explode(F.sequence(F.lit(1), "ssstoresk")).alias("c")).select(
