Parse each landed line once in feed_incremental_ingest

Symptom: feed_incremental_ingest took 3204 CPU seconds per GB over 0.007 GB of feed lines.
Evidence: Each micro-batch kept its raw lines and parsed all fields of every line for the accepted lines, and again for the rejected ones; parsing alone took 10.7 and 6.1 s, against 5.1 s for one pass.
Fix: The parsed lines are kept instead of the raw ones and both tables are written from them. The text is kept only for rejected lines.
Effect: at 1 GB of input CPU 1276 -> 908 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.58 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5358 -> 3176 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.51 GB, longest task 77 -> 71 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1286 -> 894 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.58 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.sources.feed import split_accepted
+from storelens.sources.feed import parse_lines, split_accepted, with_rejected_flag
 from storelens.sources.tables import SALES_SCHEMA
 from storelens.streaming.runner import read_sink, run_available, stream_files, write_batch
 
@@ -50,7 +50,9 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def ingest_batch(batch: DataFrame, batch_id: int, accepted_path: str,
                  rejects_path: str) -> None:
-    lines = file_lines(batch).persist()
+    judged = with_rejected_flag(parse_lines(file_lines(batch)))
+    # Both tables are written from lines parsed once; only rejects need their text.
+    lines = judged.withColumn("line", F.when(F.col("rejected"), F.col("line"))).persist()
     accepted, rejected = split_accepted(lines)
     write_batch(accepted, accepted_path, batch_id)
     write_batch(rejected, rejects_path, batch_id)
